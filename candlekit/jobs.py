@@ -11,6 +11,7 @@ what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlekit import session as S
 from candlekit.functions.times import MS_PER_HOUR
@@ -58,3 +59,66 @@ def sliding_ohlc_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding 60 s candles under the late-data rule of the quote log."""
     return C.drop_late(_log_quotes(spark, data_dir), WINDOW_MS, ["log_partition"])
+
+
+def late_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotes behind stream time, their lateness, and whether a window took them."""
+    return C.late_quotes(_log_quotes(spark, data_dir), WINDOW_MS, ["log_partition"])
+
+
+def lateness_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log partition, how far quotes ran behind and how many were lost."""
+    quotes = _log_quotes(spark, data_dir)
+    late = C.late_quotes(quotes, WINDOW_MS, ["log_partition"])
+    return C.lateness_by_partition(quotes, late, ["log_partition"])
+
+
+def final_candles(spark: SparkSession, data_dir: str, stream_time=None) -> DataFrame:
+    """Sliding candles whose window closed by ``stream_time`` (default: the
+    largest quote time, which holds back only windows ending after every
+    quote)."""
+    quotes = _log_quotes(spark, data_dir)
+    candles = C.sliding_ohlc(quotes, WINDOW_MS)
+    if stream_time is not None:
+        return C.final_candles(candles, stream_time)
+    last = quotes.agg(F.max("ts").alias("__t"))
+    return (
+        candles.crossJoin(F.broadcast(last))
+        .filter(F.col("window_end") <= F.col("__t"))
+        .drop("__t")
+    )
+
+
+def candle_stage1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage one: final 60 s candles, late quotes dropped, closed windows only."""
+    return C.release(_log_quotes(spark, data_dir), WINDOW_MS, ["log_partition"])
+
+
+def ohlc_by_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One candle per instrument over its whole history."""
+    return C.whole_history_ohlc(_log_quotes(spark, data_dir))
+
+
+def last_quote_per_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current-price snapshot: the last quote to arrive per instrument."""
+    return C.last_quote(_log_quotes(spark, data_dir))
+
+
+def minute_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candles on clock-aligned UTC minutes."""
+    return C.clock_ohlc(_log_quotes(spark, data_dir), "minute")
+
+
+def hourly_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candles on clock-aligned UTC hours."""
+    return C.clock_ohlc(_log_quotes(spark, data_dir), "hour")
+
+
+def daily_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candles on UTC calendar days."""
+    return C.clock_ohlc(_log_quotes(spark, data_dir), "day")
+
+
+def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute candles with missing minutes filled from the previous candle."""
+    return C.fill_gaps(C.clock_ohlc(_log_quotes(spark, data_dir), "minute"))

@@ -175,3 +175,57 @@ def late_quotes(quotes: DataFrame, duration_ms: int = DEFAULT_WINDOW_MS, scope=N
             F.coalesce(F.col("counted"), F.lit(False)).alias("counted"),
         )
     )
+
+
+def lateness_by_partition(quotes: DataFrame, late: DataFrame, scope=None) -> DataFrame:
+    """Per log partition: quotes, late ones, late ones no window took, the
+    largest lateness and the final stream time."""
+    scope = ["log_partition"] if scope is None else scope
+    totals = quotes.groupBy(*scope).agg(
+        F.count(F.lit(1)).alias("quotes"), F.max("ts").alias("stream_time")
+    )
+    per_late = late.groupBy(*scope).agg(
+        F.count(F.lit(1)).alias("late"),
+        F.count(F.when(~F.col("counted"), F.lit(1))).alias("uncounted"),
+        F.max("lateness_ms").alias("max_lateness_ms"),
+    )
+    return totals.join(per_late, on=scope, how="left").select(
+        *scope,
+        "quotes",
+        F.coalesce(F.col("late"), F.lit(0)).cast("long").alias("late"),
+        F.coalesce(F.col("uncounted"), F.lit(0)).cast("long").alias("uncounted"),
+        F.coalesce(F.col("max_lateness_ms"), F.lit(0)).cast("long").alias("max_lateness_ms"),
+        "stream_time",
+    )
+
+
+def fill_gaps(bars: DataFrame, step: str = "INTERVAL 1 MINUTE") -> DataFrame:
+    """Every minute from an instrument's first candle through the last minute
+    of the data; a minute without a candle repeats the previous candle's
+    prices with ``n = 0`` and ``filled = true``.
+
+    The per-instrument ordering is over minute candles, so its size is bounded
+    by the time span, not by the number of quotes.
+    """
+    from pyspark.sql import Window
+
+    until = bars.agg(F.max("window_start").alias("until"))
+    nxt = F.lead("window_start").over(Window.partitionBy("isin").orderBy("window_start"))
+    last_minute = F.coalesce(F.col("next_start") - F.expr(step), F.col("until"))
+    spread = (
+        bars.withColumn("next_start", nxt)
+        .crossJoin(F.broadcast(until))
+        .withColumn("minute", F.explode(F.sequence("window_start", last_minute, F.expr(step))))
+    )
+    filled = F.col("minute") != F.col("window_start")
+    return spread.select(
+        "isin",
+        F.col("minute").alias("window_start"),
+        (F.col("minute") + F.expr(step)).alias("window_end"),
+        "open",
+        "high",
+        "low",
+        "close",
+        F.when(filled, F.lit(0)).otherwise(F.col("n")).cast("long").alias("n"),
+        filled.alias("filled"),
+    )
