@@ -28,7 +28,7 @@ def with_object(df: DataFrame, text: str, out: str) -> DataFrame:
     else null. ``try_parse_json`` stops after the first value, so text with
     characters after the closing brace is refused as well."""
     t = F.col(text)
-    shaped = F.ltrim(t).startswith("{") & F.rtrim(t).endswith("}")
+    shaped = t.rlike(r"^\s*\{") & t.rlike(r"\}\s*$")
     return df.withColumn(out, F.when(shaped, F.try_parse_json(t)))
 
 

@@ -10,14 +10,24 @@ what they wrote, read back.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlekit import session as S
 from candlekit.functions.times import MS_PER_HOUR
 from candlekit.operators import candles as C
+from candlekit.operators import catalog as K
+from candlekit.operators import lookup as L
+from candlekit.operators import quality as Q
+from candlekit.operators import restage as R
+from candlekit.plans import store
+from candlekit.sources import candle_log as CL
+from candlekit.sources import instrument_feed as IF
+from candlekit.sources import quote_feed as QF
 from candlekit.sources import quote_log as QL
-from candlekit.tables import read_landed
+from candlekit.tables import CANDLE_COLUMNS, read_landed
 
 WINDOW_MS = 60_000
 
@@ -122,3 +132,264 @@ def daily_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute candles with missing minutes filled from the previous candle."""
     return C.fill_gaps(C.clock_ohlc(_log_quotes(spark, data_dir), "minute"))
+
+
+# -- feeds ---------------------------------------------------------------
+
+
+def _out(spark: SparkSession, job: str, out_dir: str | None) -> str:
+    return out_dir or S.run_folder(spark, job)
+
+
+def ingest_quote_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Decode quote frames, quarantine rejects, write quotes partitioned by
+    UTC date of ts, and return the quote table."""
+    S.prepare(spark)
+    out = _out(spark, "ingest_quote_feed", out_dir)
+    quotes, rejects = QF.decode(read_landed(spark, data_dir, "quote_frames"))
+    store.write_table(rejects, os.path.join(out, "quote_rejects"))
+    store.overwrite_partitions(store.with_day(quotes, "ts"), os.path.join(out, "quotes"), ["day"], ["isin", "seq"])
+    return store.read_table(spark, os.path.join(out, "quotes")).select("isin", "ts", "seq", "price")
+
+
+def quote_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quote frames that cannot become quotes, with the first reason."""
+    S.prepare(spark)
+    return QF.decode(read_landed(spark, data_dir, "quote_frames"))[1]
+
+
+def ingest_instrument_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Decode instrument frames into ADD/DELETE events, quarantine the rest,
+    write the events and return them."""
+    S.prepare(spark)
+    out = _out(spark, "ingest_instrument_feed", out_dir)
+    events, rejects = IF.decode(read_landed(spark, data_dir, "instrument_frames"))
+    store.write_table(rejects, os.path.join(out, "instrument_rejects"))
+    store.write_table(events, os.path.join(out, "instrument_events"))
+    return store.read_table(spark, os.path.join(out, "instrument_events"))
+
+
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    S.prepare(spark)
+    return IF.decode(read_landed(spark, data_dir, "instrument_frames"))[0]
+
+
+def instrument_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instrument frames that cannot become events, with the first reason."""
+    S.prepare(spark)
+    return IF.decode(read_landed(spark, data_dir, "instrument_frames"))[1]
+
+
+# -- candle log ------------------------------------------------------------
+
+
+def _log_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    S.prepare(spark)
+    return CL.read_candles(read_landed(spark, data_dir, "candle_log"))[0]
+
+
+def read_candle_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed candles of the candle log."""
+    return _log_candles(spark, data_dir)
+
+
+def candle_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candle log records that cannot become candles, with the first reason."""
+    S.prepare(spark)
+    return CL.read_candles(read_landed(spark, data_dir, "candle_log"))[1]
+
+
+def carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All records of one candle window merged: latest wins, gaps carried."""
+    return R.carry_forward(_log_candles(spark, data_dir))
+
+
+def carry_forward_fill_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As carry_forward, with a missing close carried forward too."""
+    return R.carry_forward(_log_candles(spark, data_dir), fill_close=True)
+
+
+def _stage2(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.rewindow(_log_candles(spark, data_dir), WINDOW_MS)
+
+
+def candle_stage2(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stage two: candle log re-windowed into 60 s sliding windows, written
+    as a store partitioned by UTC date of window_start."""
+    S.prepare(spark)
+    out = _out(spark, "candle_stage2", out_dir)
+    log = read_landed(spark, data_dir, "candle_log")
+    candles, rejects = CL.read_candles(log)
+    store.write_table(rejects, os.path.join(out, "candle_log_rejects"))
+    rows = R.rewindow(candles, WINDOW_MS)
+    path = os.path.join(out, "store")
+    store.overwrite_partitions(store.with_day(rows, "window_start"), path, ["day"], ["isin", "window_start"])
+    return store.read_table(spark, path).select(*CANDLE_COLUMNS)
+
+
+def retain_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stage-two store without windows older than 30 minutes behind the
+    stream time of their log partition."""
+    candles = _log_candles(spark, data_dir)
+    return R.retain(R.rewindow(candles, WINDOW_MS), candles)
+
+
+def candle_replays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candle records that repeat an earlier record of the same window."""
+    return Q.candle_replays(_log_candles(spark, data_dir))
+
+
+def candle_sanity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candle records whose prices or times contradict each other."""
+    return Q.candle_problems(_log_candles(spark, data_dir))
+
+
+def resent_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quote frames received again after a reconnect."""
+    S.prepare(spark)
+    return Q.resent_frames(read_landed(spark, data_dir, "quote_frames"))
+
+
+def quote_log_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quote log records written again by producer retries."""
+    S.prepare(spark)
+    return Q.log_retries(read_landed(spark, data_dir, "quote_log"))
+
+
+def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected input of every feed and log, counted by reason."""
+    S.prepare(spark)
+    requests = read_landed(spark, data_dir, "lookup_requests")
+    return Q.reject_counts(
+        {
+            "quote_frames": QF.decode(read_landed(spark, data_dir, "quote_frames"))[1],
+            "quote_log": QL.read_quotes(read_landed(spark, data_dir, "quote_log"))[1],
+            "candle_log": CL.read_candles(read_landed(spark, data_dir, "candle_log"))[1],
+            "instrument_frames": IF.decode(read_landed(spark, data_dir, "instrument_frames"))[1],
+            "lookup_requests": L.request_errors(requests).withColumnRenamed("error", "reason"),
+        }
+    )
+
+
+# -- catalog -----------------------------------------------------------------
+
+
+def instrument_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The current catalog, written as a table replaced by each run."""
+    out = _out(spark, "instrument_catalog", out_dir)
+    path = os.path.join(out, "catalog")
+    store.write_table(K.current(_events(spark, data_dir)), path)
+    return store.read_table(spark, path)
+
+
+def instrument_catalog_as_of(spark: SparkSession, data_dir: str, moment=None) -> DataFrame:
+    """The catalog as it stood at ``moment`` (default: the end of the first
+    UTC day with instrument events)."""
+    events = _events(spark, data_dir)
+    if moment is not None:
+        return K.as_of(events, moment)
+    first_day_end = events.agg(
+        (F.to_timestamp(F.date_add(F.to_date(F.min("ts")), 1)) - F.expr("INTERVAL 1 MICROSECOND")).alias("__t")
+    )
+    bounded = events.crossJoin(F.broadcast(first_day_end)).filter(F.col("ts") <= F.col("__t")).drop("__t")
+    return K.current(bounded)
+
+
+def instrument_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing periods of every instrument."""
+    return K.lifecycle(_events(spark, data_dir))
+
+
+def daily_catalog_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The catalog at the end of each day, written partitioned by day."""
+    out = _out(spark, "daily_catalog_snapshot", out_dir)
+    path = os.path.join(out, "snapshots")
+    store.overwrite_partitions(K.daily_snapshots(_events(spark, data_dir)), path, ["day"], ["isin"])
+    return store.read_table(spark, path).select("day", "isin", "description", "added_at")
+
+
+def uncatalogued_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quoted instruments absent from the current catalog."""
+    return K.uncatalogued(_log_quotes(spark, data_dir), K.current(_events(spark, data_dir)))
+
+
+def quotes_while_unlisted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotes outside every listing period of their instrument."""
+    return K.unlisted_quotes(_log_quotes(spark, data_dir), K.lifecycle(_events(spark, data_dir)))
+
+
+# -- lookups -----------------------------------------------------------------
+
+
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    S.prepare(spark)
+    return read_landed(spark, data_dir, "lookup_requests")
+
+
+def recent_candles(spark: SparkSession, data_dir: str, isin: str | None = None, as_of=None) -> DataFrame:
+    """One instrument's stage-two candles over the 30 minutes up to ``as_of``.
+
+    Without arguments: the instrument with the most stage-two windows and its
+    latest window start."""
+    rows = _stage2(spark, data_dir)
+    if isin is None or as_of is None:
+        pick = (
+            rows.groupBy("isin")
+            .agg(F.count(F.lit(1)).alias("c"), F.max("window_start").alias("last"))
+            .orderBy(F.desc("c"), "isin")
+            .limit(1)
+            .collect()
+        )
+        if not pick:
+            return rows.limit(0)
+        isin = pick[0]["isin"] if isin is None else isin
+        as_of = pick[0]["last"] if as_of is None else as_of
+    return L.recent_candles(rows, isin, as_of)
+
+
+def recent_candles_all(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Every instrument's candles over the 30 minutes up to ``as_of``
+    (default: the latest window start)."""
+    rows = _stage2(spark, data_dir)
+    if as_of is not None:
+        return L.recent_candles_all(rows, as_of)
+    last = rows.agg(F.max("window_start").alias("__t"))
+    return (
+        rows.crossJoin(F.broadcast(last))
+        .filter(F.col("window_start").between(F.col("__t") - F.expr("INTERVAL 30 MINUTES"), F.col("__t")))
+        .drop("__t")
+    )
+
+
+def serve_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged lookup answered from the stage-two candles."""
+    return L.serve(_requests(spark, data_dir), _stage2(spark, data_dir))
+
+
+def lookup_responses_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lookup's JSON response body."""
+    requests = _requests(spark, data_dir)
+    return L.responses_json(requests, L.serve(requests, _stage2(spark, data_dir)))
+
+
+def lookups_without_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookups that returned nothing, and why."""
+    requests = _requests(spark, data_dir)
+    rows = _stage2(spark, data_dir)
+    return L.unanswered(requests, L.serve(requests, rows), rows)
+
+
+def lookup_from_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookups answered from stage-one candles computed from the quote log."""
+    requests = _requests(spark, data_dir)
+    stage1 = C.release(_log_quotes(spark, data_dir), WINDOW_MS, ["log_partition"])
+    return L.serve(requests, stage1, extra=["n"])
+
+
+def candles_to_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bulk export of the stage-two candles: one JSON array per instrument and
+    day, written one folder per day."""
+    out = _out(spark, "candles_to_json", out_dir)
+    path = os.path.join(out, "export")
+    store.overwrite_partitions(L.export_days(_stage2(spark, data_dir)), path, ["day"], ["isin"])
+    return store.read_table(spark, path).select("isin", "day", "candles", "json")

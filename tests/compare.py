@@ -21,6 +21,9 @@ def duckdb_frame(data_dir: str, statement: str) -> pd.DataFrame:
 def normalise(df: pd.DataFrame, key: list[str]) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
+        first = out[c].dropna().head(1).tolist()
+        if first and type(first[0]).__name__ == "date":
+            out[c] = pd.to_datetime(out[c])
         if pd.api.types.is_datetime64_any_dtype(out[c]):
             s = out[c]
             if getattr(s.dt, "tz", None) is not None:
