@@ -22,6 +22,7 @@ from candlekit.operators import catalog as K
 from candlekit.operators import lookup as L
 from candlekit.operators import quality as Q
 from candlekit.operators import restage as R
+from candlekit.plans import candle_job as J
 from candlekit.plans import store
 from candlekit.sources import candle_log as CL
 from candlekit.sources import instrument_feed as IF
@@ -393,3 +394,78 @@ def candles_to_json(spark: SparkSession, data_dir: str, out_dir: str | None = No
     path = os.path.join(out, "export")
     store.overwrite_partitions(L.export_days(_stage2(spark, data_dir)), path, ["day"], ["isin"])
     return store.read_table(spark, path).select("isin", "day", "candles", "json")
+
+
+# -- publishing, the whole job, and table maintenance ------------------------
+
+
+def publish_quote_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Accepted feed quotes appended to a keyed quote log folder."""
+    S.prepare(spark)
+    out = _out(spark, "publish_quote_log", out_dir)
+    quotes, _ = QF.decode(read_landed(spark, data_dir, "quote_frames"))
+    path = os.path.join(out, "quote_log")
+    J.publish_quotes(quotes, path)
+    return store.read_table(spark, path).select("msg_key", "payload", "log_time", "seq")
+
+
+def publish_candle_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Final stage-one candles appended to a keyed candle log folder."""
+    out = _out(spark, "publish_candle_log", out_dir)
+    released = C.release(_log_quotes(spark, data_dir), WINDOW_MS, ["log_partition"])
+    path = os.path.join(out, "candle_log")
+    J.publish_candles(released, path)
+    return store.read_table(spark, path).select("msg_key", "payload", "log_time")
+
+
+def candle_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole candle job in batch, from quote frames to the stage-two store."""
+    S.prepare(spark)
+    out = _out(spark, "candle_job", out_dir)
+    return J.run_candle_job(spark, read_landed(spark, data_dir, "quote_frames"), out, WINDOW_MS)
+
+
+def backfill_candle_days(
+    spark: SparkSession, data_dir: str, first_day=None, last_day=None, out_dir: str | None = None
+) -> DataFrame:
+    """Recompute the stage-one table for a range of UTC days (default: every
+    day of the quote log), replacing only those day partitions."""
+    out = _out(spark, "backfill_candle_days", out_dir)
+    quotes = _log_quotes(spark, data_dir)
+    if first_day is None or last_day is None:
+        span = quotes.agg(F.to_date(F.min("ts")).alias("a"), F.to_date(F.max("ts")).alias("b")).collect()[0]
+        first_day = span["a"] if first_day is None else first_day
+        last_day = span["b"] if last_day is None else last_day
+    table = os.path.join(out, "stage_one")
+    return J.backfill_stage_one(spark, quotes, table, first_day, last_day, WINDOW_MS)
+
+
+def _median_seq(df: DataFrame) -> int:
+    return df.agg(F.percentile_approx("seq", 0.5).alias("m")).collect()[0]["m"]
+
+
+def instrument_catalog_merge(
+    spark: SparkSession, data_dir: str, cutoff: int | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Catalog built from events up to ``cutoff`` (default: the median seq),
+    then brought up to date by merging the later events in place."""
+    out = _out(spark, "instrument_catalog_merge", out_dir)
+    events = _events(spark, data_dir)
+    cutoff = _median_seq(events) if cutoff is None else cutoff
+    path = os.path.join(out, "catalog_state")
+    J.build_catalog_state(events.filter(F.col("seq") <= cutoff), path)
+    return J.merge_catalog(spark, events.filter(F.col("seq") > cutoff), path, out)
+
+
+def candle_store_merge(
+    spark: SparkSession, data_dir: str, cutoff: int | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Stage-two store built from candles up to ``cutoff`` (default: the
+    median offset), then merged with the later candles, rewriting only the
+    days they touch."""
+    out = _out(spark, "candle_store_merge", out_dir)
+    candles = _log_candles(spark, data_dir)
+    cutoff = _median_seq(candles) if cutoff is None else cutoff
+    path = os.path.join(out, "store")
+    J.build_candle_store(candles.filter(F.col("seq") <= cutoff), path, WINDOW_MS)
+    return J.merge_candle_store(spark, candles, candles.filter(F.col("seq") > cutoff), path, out, WINDOW_MS)
