@@ -32,6 +32,12 @@ class Part:
         """The field and its key, aggregated over rows (or a window frame)."""
         pick = F.max_by if self.highest else F.min_by
         extreme = F.max if self.highest else F.min
+        if self.value is self.key:
+            # The value is its own key (high, low): one aggregate serves both.
+            value = extreme(self.key)
+            if window is not None:
+                value = value.over(window)
+            return [value.alias(self.name), value.alias(self.name + "__key")]
         value, key = pick(self.value, self.key), extreme(self.key)
         if window is not None:
             value, key = value.over(window), key.over(window)

@@ -25,6 +25,7 @@ from candlekit.operators import restage as R
 from candlekit.plans import candle_job as J
 from candlekit.plans import store
 from candlekit.sources import candle_log as CL
+from candlekit.streaming import jobs as ST
 from candlekit.sources import instrument_feed as IF
 from candlekit.sources import quote_feed as QF
 from candlekit.sources import quote_log as QL
@@ -469,3 +470,60 @@ def candle_store_merge(
     path = os.path.join(out, "store")
     J.build_candle_store(candles.filter(F.col("seq") <= cutoff), path, WINDOW_MS)
     return J.merge_candle_store(spark, candles, candles.filter(F.col("seq") > cutoff), path, out, WINDOW_MS)
+
+
+# -- streaming -----------------------------------------------------------
+
+
+def ingest_quote_feed_streaming(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The quote feed decoded as a stream (runs until the landed input is
+    processed); returns the quote table."""
+    S.prepare(spark)
+    out = _out(spark, "ingest_quote_feed_streaming", out_dir)
+    ST.ingest_quote_feed(spark, data_dir, out)
+    return ST.read_quote_table(spark, out)
+
+
+def instrument_catalog_streaming(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The catalog kept current from the instrument feed as a stream."""
+    S.prepare(spark)
+    out = _out(spark, "instrument_catalog_streaming", out_dir)
+    ST.instrument_catalog(spark, data_dir, out)
+    return ST.read_catalog(spark, out)
+
+
+def candle_stage2_streaming(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stage-two store kept current from the candle log as a stream."""
+    S.prepare(spark)
+    out = _out(spark, "candle_stage2_streaming", out_dir)
+    ST.candle_stage2(spark, data_dir, out)
+    return ST.read_store(spark, out)
+
+
+def candle_stage1_streaming(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stage one over the quote log as a stream; returns the released candles."""
+    S.prepare(spark)
+    out = _out(spark, "candle_stage1_streaming", out_dir)
+    ST.candle_stage1(spark, data_dir, out)
+    return ST.read_released(spark, out)
+
+
+def candle_job_streaming(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The candle job as two chained streams through the candle log."""
+    S.prepare(spark)
+    out = _out(spark, "candle_job_streaming", out_dir)
+    stage_one, stage_two = os.path.join(out, "stage_one"), os.path.join(out, "stage_two")
+    ST.candle_stage1(spark, data_dir, stage_one, table="quote_frames")
+    ST.candle_stage2(spark, os.path.join(stage_one, "candle_log"), stage_two, own_folder=True)
+    return ST.read_store(spark, stage_two)
+
+
+def minute_ohlc_streaming(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-minute candles as a stream over the quote log, written once each
+    minute is complete (10 minutes of allowed lateness)."""
+    S.prepare(spark)
+    out = _out(spark, "minute_ohlc_streaming", out_dir)
+    ST.minute_ohlc(spark, data_dir, out)
+    return store.read_table(spark, os.path.join(out, "minute_bars")).select(
+        "isin", "window_start", "window_end", "open", "high", "low", "close", "n"
+    )

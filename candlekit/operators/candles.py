@@ -144,7 +144,9 @@ def late_quotes(quotes: DataFrame, duration_ms: int = DEFAULT_WINDOW_MS, scope=N
     st = to_ms(F.col("stream_time"))
     late = items.filter(st > t)
     width = max(1, (duration_ms + 1) // sliding.BUCKETS_PER_BLOCK)
-    starts = items.select("isin", F.explode("starts").alias("s")).select(
+    starts = items.select(
+        "isin", F.explode(F.array_compact(F.array("start_left", "start_right"))).alias("s")
+    ).select(
         "isin", "s", (F.floor(F.col("s") / width)).cast("long").alias("bucket")
     )
     probes = late.filter(F.col("lo") <= F.col("hi")).withColumn(

@@ -29,6 +29,9 @@ from pyspark.sql import functions as F
 from candlekit.functions.ohlc import Part
 from candlekit.functions.times import floor_div
 
+# Columns holding the candidate window starts an item contributes.
+START_COLUMNS = ["start_left", "start_right"]
+
 # Sub-blocks per block for the range join of late items: a late item probes
 # about 1/BUCKETS_PER_BLOCK of a block's window starts per bucket it spans.
 BUCKETS_PER_BLOCK = 16
@@ -50,8 +53,9 @@ def sliding_aggregate(
     """Aggregate ``parts`` over data-anchored windows of ``duration_ms``.
 
     ``items`` holds ``keys``, ``payload`` columns (read by ``parts``), ``lo``
-    and ``hi`` (the window starts an item counts in, ms) and ``starts``, an
-    array of candidate window starts (ms) that the item contributes. Equal
+    and ``hi`` (the window starts an item counts in, ms) and ``start_left``
+    and ``start_right``, the candidate window starts (ms, null for none) that
+    the item contributes. Equal
     starts are one window; windows without any counted item are dropped.
 
     With ``late_items=False`` every item must satisfy ``hi - lo == D``.
@@ -75,26 +79,27 @@ def sliding_aggregate(
 
     full = (hi - lo) == F.lit(D)
     counts = lo <= hi
-    item_rows = F.array(
-        F.when(counts & full, row(k_lo, "B", lo, null_ms, True, values)),
-        F.when(counts & (k_hi == k_lo + 1), row(k_lo + 1, "A", -hi, null_ms, True, values)),
-    )
-    marker_rows = F.flatten(
-        F.transform(
-            F.col("starts"),
-            lambda s: F.array(
-                row(floor_div(s, L), "A", -s, s, False, nulls),
-                row(floor_div(s, L), "B", s, s, False, nulls),
-            ),
+    candidates = []
+    for c in START_COLUMNS:
+        start = F.col(c)
+        k = floor_div(start, L)
+        candidates.append(F.when(start.isNotNull(), row(k, "A", -start, start, False, nulls)))
+        candidates.append(F.when(start.isNotNull(), row(k, "B", start, start, False, nulls)))
+    rows = F.array_compact(
+        F.array(
+            F.when(counts & full, row(k_lo, "B", lo, null_ms, True, values)),
+            F.when(counts & (k_hi == k_lo + 1), row(k_lo + 1, "A", -hi, null_ms, True, values)),
+            *candidates,
         )
     )
-    rows = F.filter(F.concat(item_rows, marker_rows), lambda r: r.isNotNull())
     exploded = items.select(*keys, F.inline(rows)).repartition(*keys, "k")
 
+    # Items sort before window starts at the same key, so a running frame of
+    # rows up to a start holds exactly the items with key <= the start's.
     w = (
         Window.partitionBy(*keys, "k", "part")
-        .orderBy("okey")
-        .rangeBetween(Window.unboundedPreceding, 0)
+        .orderBy("okey", F.col("is_item").desc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     running = exploded.select(
         *keys,
@@ -155,7 +160,7 @@ def _late_part_b(items, exploded, keys, L, parts, item_id) -> DataFrame:
             "bucket",
             F.explode(F.sequence(floor_div(lo, width), floor_div(F.col("last"), width))),
         )
-        .drop("starts")
+        .drop(*START_COLUMNS)
     )
     starts = (
         exploded.filter(~F.col("is_item") & (F.col("part") == "B"))
@@ -183,7 +188,8 @@ def quote_items(quotes: DataFrame, duration_ms: int, time_col: str = "ts") -> Da
         "*",
         (t - D).alias("lo"),
         t.alias("hi"),
-        F.array(t - D, t + 1).alias("starts"),
+        (t - D).alias("start_left"),
+        (t + 1).alias("start_right"),
     )
 
 
