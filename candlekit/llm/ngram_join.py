@@ -12,8 +12,9 @@ first, because unrelated texts with a passage in common seldom agree on one.
 
 Pages of copies can be huge, so pairs within them are not listed. Each set is
 first compared with the first set of a few of its pages, which joins most
-groups of copies. Then only pages that still hold several components are
-looked at, and there only pairs between components.
+groups of copies. Pages that still hold several components compare their sets
+with the one that most links lead to, often the original of a group. On pages
+still open after that, all pairs between components are compared.
 """
 
 from __future__ import annotations
@@ -31,7 +32,9 @@ from candlekit.plans.store import stage
 from candlekit.session import run_folder
 
 WIDTH = 5
-GROUPS = 32
+GROUPS = 128
+#: Groups of the coarse test, which counts up to two shingles in each.
+BIT_GROUPS = 512
 FIRST_PAGES = 8
 
 
@@ -86,13 +89,26 @@ def pages(shingles: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate(out)).view(np.int64) if out else np.zeros(0, np.int64)
 
 
+def group_bits(shingles: np.ndarray) -> tuple[np.ndarray, int]:
+    """Counts of finer groups in unary, one bit for the first shingle and one
+    for the second, and the number of shingles beyond the second.
+
+    The bits that two sets share, and the lesser of the numbers beyond, add up to
+    no less than the sum of the lesser counts."""
+    counts = np.bincount(((shingles >> np.uint64(7)) & np.uint64(BIT_GROUPS - 1)).view(np.int64), minlength=BIT_GROUPS)
+    return np.packbits(np.concatenate((counts > 0, counts > 1))).view(np.int64), int(np.maximum(counts - 2, 0).sum())
+
+
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, ids, points, entries = [], [], [], []
+        sizes, ids, points, bits, beyond, entries = [], [], [], [], [], []
         for shingles in shingle_sets(batch.column("text")):
             sizes.append(len(shingles))
             ids.append(set_id(shingles))
             points.append(np.bincount((shingles & np.uint64(GROUPS - 1)).view(np.int64), minlength=GROUPS))
+            unary, more = group_bits(shingles)
+            bits.append(unary)
+            beyond.append(more)
             entries.append(pages(shingles))
         flat = lambda parts: np.concatenate(parts) if parts else np.zeros(0, np.int64)
         yield pa.RecordBatch.from_arrays(
@@ -101,9 +117,11 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(sizes, pa.int64()),
                 pa.array(ids, pa.int64()),
                 list_array(flat(points).astype(np.int32), np.full(len(points), GROUPS), pa.int32()),
+                list_array(flat(bits), np.full(len(bits), BIT_GROUPS // 32), pa.int64()),
+                pa.array(beyond, pa.int32()),
                 list_array(flat(entries), np.fromiter(map(len, entries), np.int64, len(entries)), pa.int64()),
             ],
-            ["doc", "n", "node", "point", "pages"],
+            ["doc", "n", "node", "point", "bits", "beyond", "pages"],
         )
 
 
@@ -160,9 +178,35 @@ def components(edges: DataFrame, folder: str) -> DataFrame:
 
 def _near(a: str, b: str):
     """Whether the sizes and points of two sets allow enough shared shingles."""
+    common = [F.bit_count(F.get(f"{a}.bits", i).bitwiseAND(F.get(f"{b}.bits", i))) for i in range(BIT_GROUPS // 32)]
+    coarse = sum(common, F.least(f"{a}.beyond", f"{b}.beyond"))
     shared = F.aggregate(F.zip_with(f"{a}.point", f"{b}.point", lambda p, q: F.least(p, q)), F.lit(0), lambda x, y: x + y)
     sizes = F.col(f"{a}.n") + F.col(f"{b}.n")
-    return (9 * F.least(f"{a}.n", f"{b}.n") >= 4 * sizes) & (9 * shared >= 4 * sizes)
+    return (9 * F.least(f"{a}.n", f"{b}.n") >= 4 * sizes) & (9 * coarse >= 4 * sizes) & (9 * shared >= 4 * sizes)
+
+
+def _open(members: DataFrame) -> DataFrame:
+    """Pages that hold sets of more than one component."""
+    return members.groupBy("page").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("page")
+
+
+def _between(some: DataFrame, others: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of sets on one page that may be linked and are not yet in
+    one component."""
+    apart = (F.col("x.page") == F.col("y.page")) & (F.col("x.label") != F.col("y.label"))
+    pairs = some.alias("x").join(others.alias("y"), apart & _near("x", "y"))
+    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
+def _merge(labels: DataFrame, members: DataFrame, links: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Labels of all linked sets, and the members with theirs, after new links."""
+    label = lambda name: labels.select(F.col("node").alias(name), F.col("label").alias(f"{name}_label"))
+    links = links.join(label("a"), "a", "left").join(label("b"), "b", "left")
+    links = links.select(F.coalesce("a_label", "a").alias("a"), F.coalesce("b_label", "b").alias("b"))
+    moved = components(links, folder).select(F.col("node").alias("label"), F.col("label").alias("root"))
+    follow = lambda rows: rows.join(moved, "label", "left").withColumn("label", F.coalesce("root", "label")).drop("root")
+    known = labels.unionByName(moved.select(F.col("label").alias("node"), "label").join(labels, "node", "left_anti"))
+    return stage(links.sparkSession, follow(known), folder), follow(members)
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -176,18 +220,18 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     spark = docs.sparkSession
     folder = run_folder(spark, "ngram_join")
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    profiles = texts.mapInArrow(_profiles, "doc bigint, n bigint, node bigint, point array<int>, pages array<bigint>")
+    profiles = texts.mapInArrow(_profiles, "doc bigint, n bigint, node bigint, point array<int>, bits array<bigint>, beyond int, pages array<bigint>")
     profiles = stage(spark, profiles, folder)
     sets = profiles.where("n > 0")
 
     some = sets.select("node", "doc", F.explode(F.slice("pages", 1, FIRST_PAGES)).alias("page"))
     first = some.groupBy("page").agg(F.min(F.struct("doc", "node")).alias("first"))
     pairs = some.join(first, "page").select(F.col("node").alias("a"), F.col("first.node").alias("b")).where("a <> b").distinct()
-    labels = components(_verified(texts, pairs, folder), folder)
+    links = _verified(texts, pairs, folder)
+    labels = components(links, folder)
 
     labelled = sets.join(labels, "node", "left").select(F.coalesce("label", "node").alias("label"), F.explode("pages").alias("page"))
-    open_pages = labelled.groupBy("page").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("page")
-    open_pages = stage(spark, open_pages, folder)
+    open_pages = stage(spark, _open(labelled), folder)
     bits = hash_filter(open_pages, "page")
 
     @F.arrow_udf("array<bigint>")
@@ -198,23 +242,23 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         ends = np.append(0, np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False)))
         return list_array(flat[keep], np.diff(sums[ends]), pa.int64())
 
-    members = sets.select("node", "n", "point", F.explode(likely("pages")).alias("page")).join(open_pages, "page", "left_semi")
-    members = members.dropDuplicates(["page", "node"]).join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    degrees = links.select(F.col("a").alias("node")).union(links.select("b")).groupBy("node").agg(F.count("*").alias("degree"))
+    members = sets.select("node", "n", "point", "bits", "beyond", F.explode(likely("pages")).alias("page")).join(open_pages, "page", "left_semi")
+    members = members.dropDuplicates(["page", "node"]).join(degrees, "node", "left").join(labels, "node", "left")
+    members = members.withColumn("label", F.coalesce("label", "node")).withColumn("degree", F.coalesce("degree", F.lit(0)))
     members = stage(spark, members, folder)
-    counts = members.groupBy("page", "label").count().groupBy("page").agg(F.max_by("label", F.struct("count", "label")).alias("largest"))
-    fewer = members.join(counts, "page").where("label <> largest")
-    pairs = fewer.alias("x").join(members.alias("y"), (F.col("x.page") == F.col("y.page")) & (F.col("x.label") != F.col("y.label")) & _near("x", "y"))
-    pairs = pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-    links = _verified(texts, pairs, folder)
 
-    label = lambda name: labels.select(F.col("node").alias(name), F.col("label").alias(f"{name}_label"))
-    links = links.join(label("a"), "a", "left").join(label("b"), "b", "left")
-    links = links.select(F.coalesce("a_label", "a").alias("a"), F.coalesce("b_label", "b").alias("b"))
-    joined = components(links, folder).select(F.col("node").alias("label"), F.col("label").alias("root"))
+    hubs = members.groupBy("page").agg(F.max(F.struct("degree", "node", "n", "point", "bits", "beyond", "label")).alias("hub")).select("page", "hub.*")
+    links = _verified(texts, _between(members, hubs), folder)
+    labels, members = _merge(labels, members, links, folder)
+
+    members = stage(spark, members.join(_open(members), "page", "left_semi"), folder)
+    largest = members.groupBy("page", "label").count().groupBy("page").agg(F.max_by("label", F.struct("count", "label")).alias("largest"))
+    links = _verified(texts, _between(members.join(largest, "page").where("label <> largest"), members), folder)
+    labels, _ = _merge(labels, members, links, folder)
 
-    nodes = sets.groupBy("node").agg(F.min("doc").alias("doc")).join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    nodes = nodes.join(joined, "label", "left").select("node", "doc", F.coalesce("root", "label").alias("root"))
-    nodes = stage(spark, nodes, folder)
+    nodes = sets.groupBy("node").agg(F.min("doc").alias("doc")).join(labels, "node", "left")
+    nodes = stage(spark, nodes.select("node", "doc", F.coalesce("label", "node").alias("root")), folder)
     groups = nodes.groupBy("root").agg(F.min("doc").alias("component_id"))
     named = nodes.join(groups, "root").select("node", "component_id")
     return profiles.select("doc", "n", F.when(F.col("n") > 0, F.col("node")).alias("node")).join(named, "node", "left").select(
