@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding by replaying merges over a corpus.
 
 Texts are split into pieces by a pattern. Each Arrow batch forms one small
-corpus: its distinct pieces lie end to end in flat arrays, an index leads from
+corpus: its distinct pieces, taken a few megabytes of text at a time, lie end to end in flat arrays, an index leads from
 each adjacent token pair to the positions where it stands, and merges are
 applied in rank order to all pieces at once. A merge touches only the merged
 positions and their neighbours. Every text then takes the tokens of its pieces.
@@ -13,6 +13,7 @@ import base64
 import heapq
 from collections import defaultdict
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,8 @@ from candlekit.llm.arrays import gather, list_array, slices, text_buffers
 #: How texts are cut into pieces before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_PAIR = np.int32(2**31 - 1)
-REPLAY_BYTES = 32 << 20
+#: Tokens decoded at a time.
+DECODED_TOKENS = 1 << 19
 
 
 class Vocabulary:
@@ -131,30 +133,46 @@ class Vocabulary:
 
     def encode(self, texts: list[str], splitter: regex.Pattern) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of all texts, joined, and their number for each text."""
-        slots: dict[str, int] = defaultdict()
-        slots.default_factory = slots.__len__
-        per_text = []
-        for text in texts:
-            pieces = splitter.findall(text)
-            per_text.append(np.fromiter(map(slots.__getitem__, pieces), np.int32, len(pieces)))
-        if not slots:
-            return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
-        pieces = [p.encode() for p in slots]
-        whole = np.fromiter((self.ranks.get(p, -1) for p in pieces), np.int32, len(pieces))
+        return Corpus(self, splitter).encode(texts)
+
+
+class Corpus:
+    """Texts that come in parts and share the tokens of their pieces."""
+
+    def __init__(self, vocabulary: Vocabulary, splitter: regex.Pattern):
+        self.vocabulary, self.splitter = vocabulary, splitter
+        self.slots: dict[str, int] = defaultdict()
+        self.slots.default_factory = self.slots.__len__
+        self.tokens, self.starts, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _learn(self) -> None:
+        """Encode the pieces that came up since the last call."""
+        pieces = [p.encode() for p in islice(self.slots, len(self.starts), None)]
+        whole = np.fromiter((self.vocabulary.ranks.get(p, -1) for p in pieces), np.int32, len(pieces))
         counts = np.ones(len(pieces), np.int64)
-        rest = np.flatnonzero(whole < 0)
         starts = np.arange(len(pieces), dtype=np.int64)
+        rest = np.flatnonzero(whole < 0)
         tokens = whole
         if len(rest):
-            replayed, counts[rest] = self.replay([pieces[i] for i in rest.tolist()])
+            replayed, counts[rest] = self.vocabulary.replay([pieces[i] for i in rest.tolist()])
             starts[rest] = len(whole) + np.cumsum(counts[rest]) - counts[rest]
             tokens = np.concatenate((whole, replayed))
-        n_pieces = np.fromiter(map(len, per_text), np.int64, len(texts))
-        used = np.concatenate(per_text)
-        sums = np.zeros(len(used) + 1, np.int64)
-        np.cumsum(counts[used], out=sums[1:])
-        ends = np.cumsum(n_pieces)
-        return gather(tokens, starts[used], counts[used]), sums[ends] - sums[ends - n_pieces]
+        self.starts = np.concatenate((self.starts, starts + len(self.tokens)))
+        self.counts = np.concatenate((self.counts, counts))
+        self.tokens = np.concatenate((self.tokens, tokens))
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of the texts, joined, and their number for each text."""
+        per_text = []
+        for text in texts:
+            pieces = self.splitter.findall(text)
+            per_text.append(np.fromiter(map(self.slots.__getitem__, pieces), np.int32, len(pieces)))
+        self._learn()
+        used = np.concatenate(per_text) if per_text else np.zeros(0, np.int32)
+        counts = self.counts[used]
+        sums = np.append(0, np.cumsum(counts))
+        ends = np.append(0, np.cumsum([len(x) for x in per_text])).astype(np.int64)
+        return gather(self.tokens, self.starts[used], counts), np.diff(sums[ends])
 
 
 @lru_cache(maxsize=2)
@@ -178,12 +196,9 @@ def encode(text: Column, ranks, pattern: str = SPLIT_PATTERN) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode_texts(column: pa.Array) -> pa.Array:
-        vocabulary, splitter = _vocabulary(ranks.value), regex.compile(pattern)
+        corpus = Corpus(_vocabulary(ranks.value), regex.compile(pattern))
         _, offsets = text_buffers(column)
-        done = [
-            vocabulary.encode([x or "" for x in column[a:b].to_pylist()], splitter)
-            for a, b in slices(offsets, REPLAY_BYTES)
-        ]
+        done = [corpus.encode([x or "" for x in column[a:b].to_pylist()]) for a, b in slices(offsets)]
         ids = np.concatenate([x for x, _ in done]) if done else np.zeros(0, np.int32)
         counts = np.concatenate([n for _, n in done]) if done else np.zeros(0, np.int64)
         return list_array(ids, counts, pa.int32())
@@ -198,16 +213,18 @@ def decode(ids: Column, ranks) -> Column:
     @F.arrow_udf("binary")
     def decode_ids(column: pa.Array) -> pa.Array:
         vocabulary = _vocabulary(ranks.value)
-        lengths = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        lengths = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
         flat = column.flatten().to_numpy(zero_copy_only=False)
-        sizes = vocabulary.lengths[flat]
-        sums = np.zeros(len(flat) + 1, np.int64)
-        np.cumsum(sizes, out=sums[1:])
-        offsets = np.zeros(len(column) + 1, np.int64)
-        np.cumsum(lengths, out=offsets[1:])
-        data = gather(vocabulary.bytes, vocabulary.starts[flat], sizes)
-        ends = pa.py_buffer(sums[offsets].astype(np.int32))
-        return pa.Array.from_buffers(pa.binary(), len(column), [None, ends, pa.py_buffer(data)])
+        offsets = np.append(0, np.cumsum(lengths)).astype(np.int64)
+        data, ends = [], [np.zeros(1, np.int64)]
+        for a, b in slices(offsets, DECODED_TOKENS):
+            own = flat[offsets[a] : offsets[b]]
+            sizes = vocabulary.lengths[own]
+            data.append(gather(vocabulary.bytes, vocabulary.starts[own], sizes))
+            ends.append(np.append(0, np.cumsum(sizes))[offsets[a + 1 : b + 1] - offsets[a]] + ends[-1][-1])
+        joined = np.concatenate(data) if data else np.zeros(0, np.uint8)
+        places = pa.py_buffer(np.concatenate(ends).astype(np.int32))
+        return pa.Array.from_buffers(pa.binary(), len(column), [None, places, pa.py_buffer(joined)])
 
     return decode_ids(ids)
 
