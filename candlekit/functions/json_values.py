@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Exactly one JSON number (RFC 8259 grammar), with nothing around it.
-JSON_NUMBER_PATTERN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+JSON_NUMBER_PATTERN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # Strings that count as numbers although JSON has no literal for them.
 NON_FINITE_WORDS = ["NaN", "Infinity", "-Infinity"]
@@ -25,11 +25,17 @@ NON_FINITE_WORDS = ["NaN", "Infinity", "-Infinity"]
 
 def with_object(df: DataFrame, text: str, out: str) -> DataFrame:
     """Add ``out``: VARIANT of ``text`` when it is one complete JSON object,
-    else null. ``try_parse_json`` stops after the first value, so text with
-    characters after the closing brace is refused as well."""
+    else null.
+
+    ``try_parse_json`` stops after the first value and would accept text behind
+    it. The text is therefore parsed as the only element of an array, and text
+    with a bracket, which could close that array, also as a field's value."""
     t = F.col(text)
-    shaped = t.rlike(r"^\s*\{") & t.rlike(r"\}\s*$")
-    return df.withColumn(out, F.when(shaped, F.try_parse_json(t)))
+    listed = out + "_list"
+    df = df.withColumn(listed, F.when(t.rlike(r"^\s*\{"), F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))))
+    alone = F.variant_get(F.col(listed), "$[1]", "variant").isNull()
+    closed = F.when(t.contains("]"), F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}"))).isNotNull()).otherwise(True)
+    return df.withColumn(out, F.when(alone & closed, F.variant_get(F.col(listed), "$[0]", "variant"))).drop(listed)
 
 
 def with_value(df: DataFrame, variant: str, path: str, out: str) -> DataFrame:

@@ -33,10 +33,12 @@ def floor_div(x: Column, width: int) -> Column:
 def epoch_seconds_to_ts(text: Column) -> Column:
     """Timestamp from epoch seconds given as number text (any JSON number form).
 
-    The value is truncated to the microsecond.
+    The value is truncated to the microsecond. Text that is no number, and times
+    outside the years 1 to 9999, give null.
     """
-    seconds = text.cast("decimal(38,9)")
-    micros = F.floor(seconds * F.lit(1_000_000))
+    seconds = text.try_cast("decimal(38,9)")
+    within = seconds.between(F.lit(-62_135_596_800), F.lit(253_402_300_799))
+    micros = F.floor(F.when(within, seconds) * F.lit(1_000_000))
     return F.timestamp_micros(micros.cast("long"))
 
 

@@ -406,8 +406,8 @@ def publish_quote_log(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = _out(spark, "publish_quote_log", out_dir)
     quotes, _ = QF.decode(read_landed(spark, data_dir, "quote_frames"))
     path = os.path.join(out, "quote_log")
-    J.publish_quotes(quotes, path)
-    return store.read_table(spark, path).select("msg_key", "payload", "log_time", "seq")
+    J.publish_quotes(quotes, path, store.source_name(data_dir))
+    return store.read_table(spark, path, J.LOGGED_QUOTES).select("msg_key", "payload", "log_time", "seq")
 
 
 def publish_candle_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -415,15 +415,15 @@ def publish_candle_log(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = _out(spark, "publish_candle_log", out_dir)
     released = C.release(_log_quotes(spark, data_dir), WINDOW_MS, ["log_partition"])
     path = os.path.join(out, "candle_log")
-    J.publish_candles(released, path)
-    return store.read_table(spark, path).select("msg_key", "payload", "log_time")
+    J.publish_candles(released, path, store.source_name(data_dir))
+    return store.read_table(spark, path, J.LOGGED_CANDLES).select("msg_key", "payload", "log_time")
 
 
 def candle_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole candle job in batch, from quote frames to the stage-two store."""
     S.prepare(spark)
     out = _out(spark, "candle_job", out_dir)
-    return J.run_candle_job(spark, read_landed(spark, data_dir, "quote_frames"), out, WINDOW_MS)
+    return J.run_candle_job(spark, read_landed(spark, data_dir, "quote_frames"), out, store.source_name(data_dir), WINDOW_MS)
 
 
 def backfill_candle_days(

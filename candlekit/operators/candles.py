@@ -78,17 +78,16 @@ def release(
     quotes: DataFrame,
     duration_ms: int = DEFAULT_WINDOW_MS,
     scope: list[str] | None = None,
+    settled: bool = False,
 ) -> DataFrame:
     """Stage one: late quotes dropped, and only windows that have closed by
-    the final stream time of the instrument's partition."""
+    the final stream time of the instrument's partition. With ``settled``, only
+    those that end before it, in which no later quote can count."""
     scope = ["log_partition"] if scope is None else scope
     candles = drop_late(quotes, duration_ms, scope)
     finals = final_stream_times(quotes, scope)
-    return (
-        candles.join(finals, on="isin")
-        .filter(F.col("window_end") <= F.col("final_time"))
-        .drop("final_time")
-    )
+    closed = F.col("window_end") < F.col("final_time") if settled else F.col("window_end") <= F.col("final_time")
+    return candles.join(finals, on="isin").filter(closed).drop("final_time")
 
 
 def clock_ohlc(quotes: DataFrame, unit: str) -> DataFrame:

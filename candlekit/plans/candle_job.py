@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlekit.operators import candles as C
@@ -28,44 +28,53 @@ from candlekit.sources import quote_log as QL
 from candlekit.tables import CANDLE_COLUMNS
 
 CATALOG_BUCKETS = 16
+LOGGED_QUOTES = "msg_key string, payload string, log_time timestamp, seq bigint, day date, source string"
+LOGGED_CANDLES = (
+    "msg_key string, payload string, topic string, log_partition int, log_offset bigint, log_time timestamp, "
+    "day date, source string"
+)
 
 
-def publish_quotes(quotes: DataFrame, path: str) -> None:
-    """Append quotes to a keyed log folder: records clustered by instrument
-    and in seq order within it. The folder is replaced per day of log time,
-    so a rerun writes the same records once."""
-    records = store.with_day(QL.quote_records(quotes), "log_time")
-    store.overwrite_partitions(records, path, ["day"], ["msg_key", "seq"])
+def publish_quotes(quotes: DataFrame, path: str, source: str) -> None:
+    """Append the quotes of one input to a keyed log folder, in seq order
+    within an instrument. A rerun on the same ``source`` adds nothing."""
+    store.append(QL.quote_records(quotes), path, source, "log_time", ["msg_key", "seq"])
 
 
-def publish_candles(candles: DataFrame, path: str) -> None:
+def publish_candles(candles: DataFrame, path: str, source: str) -> None:
     """Append released candles to a keyed candle log folder. Each record
-    carries a log identity (topic, partition 0, offset = window end in
-    microseconds) so the folder reads back like any landed candle log."""
+    carries a log identity (topic, partition 0, and as offset the window end in
+    milliseconds times a million plus its rank among the candles of that
+    millisecond), so the folder reads back like any landed candle log. A rerun
+    on the same ``source`` adds nothing."""
+    rank = F.row_number().over(Window.partitionBy("log_time").orderBy("msg_key", "payload"))
     records = CL.candle_records(candles).select(
         "msg_key",
         "payload",
         F.lit("candles").alias("topic"),
         F.lit(0).alias("log_partition"),
-        F.unix_micros("log_time").alias("log_offset"),
+        (F.unix_millis("log_time") * 1_000_000 + rank).alias("log_offset"),
         "log_time",
     )
-    store.overwrite_partitions(store.with_day(records, "log_time"), path, ["day"], ["msg_key", "log_offset"])
+    store.append(records, path, source, "log_time", ["msg_key", "log_offset"])
 
 
 def read_candle_folder(spark: SparkSession, path: str) -> DataFrame:
-    return store.read_table(spark, path).drop("day")
+    return store.read_table(spark, path, LOGGED_CANDLES).drop("day", "source")
 
 
-def run_candle_job(spark: SparkSession, frames: DataFrame, out_dir: str, duration_ms: int = 60_000) -> DataFrame:
-    """The whole candle job in batch. Returns the stage-two store."""
+def run_candle_job(spark: SparkSession, frames: DataFrame, out_dir: str, source: str, duration_ms: int = 60_000) -> DataFrame:
+    """The whole candle job in batch. Returns the stage-two store.
+
+    The quotes of each ``source`` stay in the quote log; candles are released
+    from the whole log, so they replace those of earlier runs."""
     quotes, rejects = QF.decode(frames)
     store.write_table(rejects, os.path.join(out_dir, "quote_rejects"))
 
     quote_log = os.path.join(out_dir, "quote_log")
-    publish_quotes(quotes, quote_log)
+    publish_quotes(quotes, quote_log, source)
     logged = (
-        store.read_table(spark, quote_log)
+        store.read_table(spark, quote_log, LOGGED_QUOTES)
         .select(
             F.col("msg_key").alias("isin"),
             F.col("log_time").alias("ts"),
@@ -77,7 +86,7 @@ def run_candle_job(spark: SparkSession, frames: DataFrame, out_dir: str, duratio
     # The feed is one log partition: stream time runs over all quotes.
     released = C.release(logged, duration_ms, scope=[])
     candle_log = os.path.join(out_dir, "candle_log")
-    publish_candles(released, candle_log)
+    publish_candles(released, candle_log, "released")
 
     candles, candle_rejects = CL.read_candles(read_candle_folder(spark, candle_log))
     store.write_table(candle_rejects, os.path.join(out_dir, "candle_log_rejects"))
@@ -98,7 +107,7 @@ def backfill_stage_one(
     chosen = store.with_day(rows, "window_start").filter(F.col("day").between(first, last))
     store.overwrite_partitions(chosen, table, ["day"], ["isin", "window_start"])
     return (
-        store.read_table(spark, table)
+        store.read_table(spark, table, chosen.schema)
         .filter(F.col("day").between(first, last))
         .select(*CANDLE_COLUMNS)
     )
@@ -119,7 +128,7 @@ def merge_catalog(spark: SparkSession, events: DataFrame, path: str, run_dir: st
     """Merge new events into the catalog state in place: touched buckets are
     recomputed from their stored rows plus the new events and replaced."""
     incoming = K.latest_events(events).withColumn("bucket", _bucket())
-    current = store.read_table(spark, path)
+    current = store.read_table(spark, path, incoming.schema)
     touched = incoming.select("bucket").distinct()
     existing = current.join(F.broadcast(touched), on="bucket", how="left_semi")
     merged = K.latest_events(existing.drop("bucket").unionByName(incoming.drop("bucket"))).withColumn(
@@ -127,7 +136,7 @@ def merge_catalog(spark: SparkSession, events: DataFrame, path: str, run_dir: st
     )
     staged = store.stage(spark, merged, run_dir)
     store.overwrite_partitions(staged, path, ["bucket"], ["isin"])
-    return K.listed(store.read_table(spark, path))
+    return K.listed(store.read_table(spark, path, incoming.schema))
 
 
 def build_candle_store(candles: DataFrame, path: str, duration_ms: int = 60_000) -> None:
@@ -171,4 +180,4 @@ def merge_candle_store(
     )
     staged = store.stage(spark, rows, run_dir)
     store.overwrite_partitions(staged, path, ["day"], ["isin", "window_start"])
-    return store.read_table(spark, path).select(*CANDLE_COLUMNS)
+    return store.read_table(spark, path, rows.schema).select(*CANDLE_COLUMNS)

@@ -10,6 +10,7 @@ overwritten by the same plan).
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -25,9 +26,10 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], so
     """Replace the partitions of ``path`` present in ``df``; keep the others.
 
     Rows are clustered by partition before writing so each task writes few
-    files, and sorted within files so min/max statistics prune lookups.
+    files, and a large partition is split over several tasks. Rows are sorted
+    within files so min/max statistics prune lookups.
     """
-    out = df.repartition(*[F.col(c) for c in partition_cols])
+    out = df.hint("rebalance", *partition_cols)
     if sort_cols:
         out = out.sortWithinPartitions(*partition_cols, *sort_cols)
     (
@@ -52,5 +54,19 @@ def stage(spark: SparkSession, df: DataFrame, run_dir: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a table; one that may have no rows yet needs its ``schema``."""
+    return (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
+
+
+def append(df: DataFrame, path: str, source: str, day_col: str, sort_cols: list[str]) -> None:
+    """Append rows to a log folder by day and ``source``, the name of the input
+    or batch that they come from. Writing the same source again replaces its
+    own files, so nothing is lost and nothing is written twice."""
+    rows = with_day(df, day_col).withColumn("source", F.lit(source))
+    overwrite_partitions(rows, path, ["day", "source"], sort_cols)
+
+
+def source_name(location: str) -> str:
+    """A folder name that stands for an input location."""
+    return "input-" + hashlib.sha256(location.encode()).hexdigest()[:16]

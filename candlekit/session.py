@@ -7,6 +7,7 @@ command-line runs and tests on one machine.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,8 +28,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     builder = SparkSession.builder.master(master).appName(app)
     for key, value in SESSION_CONFIG.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    spark = builder.getOrCreate()
+    spark = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions)).getOrCreate()
+    if not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
+        # All tasks run on this machine, so a local folder is shared by them.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="candlekit-"))
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 

@@ -30,7 +30,10 @@ def classify(log: DataFrame) -> DataFrame:
     def any_of(cols):
         return reduce(lambda a, b: a | b, cols)
 
-    no_window = any_of([F.col(f"__{n}_kind") != "number" for n in TIME_FIELDS])
+    for name in TIME_FIELDS:
+        number = F.when(F.col(f"__{name}_kind") == "number", F.col(f"__{name}_text"))
+        df = df.withColumn(f"__{name}_time", epoch_seconds_to_ts(number))
+    no_window = any_of([F.col(f"__{n}_time").isNull() for n in TIME_FIELDS])
     bad_price = any_of([F.col(f"__{n}_num_status") == "bad" for n in PRICE_FIELDS])
     not_finite = any_of([F.col(f"__{n}_num_status") == "not_finite" for n in PRICE_FIELDS])
     reason = (
@@ -43,7 +46,7 @@ def classify(log: DataFrame) -> DataFrame:
     )
     computed = {"reason": reason}
     for n in TIME_FIELDS:
-        computed[n] = epoch_seconds_to_ts(F.col(f"__{n}_text"))
+        computed[n] = F.col(f"__{n}_time")
     for n in PRICE_FIELDS:
         computed[n] = F.col(f"__{n}_num")
     return J.settle(df, computed, log.columns)

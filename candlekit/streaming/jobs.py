@@ -17,6 +17,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from candlekit.functions.ohlc import ohlc_aggregates
 from candlekit.operators import candles as C
@@ -26,7 +27,11 @@ from candlekit.sources import candle_log as CL
 from candlekit.sources import instrument_feed as IF
 from candlekit.sources import quote_feed as QF
 from candlekit.sources import quote_log as QL
-from candlekit.tables import CANDLE_COLUMNS, SCHEMAS
+from candlekit.tables import CANDLE_COLUMNS, CANDLES, LOG_QUOTES, QUOTES, SCHEMAS
+
+#: Batch number of the windows released when the input ended.
+AT_END = -1
+RELEASED = f"{CANDLES}, batch bigint"
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None,
@@ -52,6 +57,10 @@ def _run(query_writer, checkpoint: str, available_now: bool = True):
     return query
 
 
+def _archive_schema(rows: DataFrame) -> T.StructType:
+    return T.StructType([*rows.schema.fields, T.StructField("day", T.DateType()), T.StructField("batch", T.LongType())])
+
+
 def _append_batch(df: DataFrame, path: str, batch_id: int, day_col: str) -> None:
     """Idempotent append: the batch owns partitions (day, batch)."""
     out = store.with_day(df, day_col).withColumn("batch", F.lit(batch_id).cast("long"))
@@ -124,8 +133,9 @@ def candle_stage2(spark: SparkSession, log_dir: str, out_dir: str, table: str =
             ["batch"],
         )
         _append_batch(candles, archive, batch_id, "window_end")
-        everything = store.read_table(s, archive).drop("day", "batch")
-        fresh = store.read_table(s, archive).filter(F.col("batch") == batch_id).drop("day", "batch")
+        archived = store.read_table(s, archive, _archive_schema(candles))
+        everything = archived.drop("day", "batch")
+        fresh = archived.filter(F.col("batch") == batch_id).drop("day", "batch")
         J.merge_candle_store(s, everything.distinct(), fresh, store_path, out_dir)
 
     return _run(records.writeStream.foreachBatch(batch), os.path.join(out_dir, "_checkpoint"), available_now)
@@ -136,9 +146,9 @@ def candle_stage1(spark: SparkSession, log_dir: str, out_dir: str, files_per_bat
     """Stage one over the quote log (or the quote feed, as one partition) as a
     stream: each batch archives its
     quotes, recomputes stage one under the late-data rule from the archive,
-    and appends to the candle log the windows that have closed and were not
-    released before. A released window never changes: once its end is at or
-    behind stream time, no later quote can count in it."""
+    and appends to the candle log the windows that stream time has passed and
+    that were not released before; no later quote can count in them. When the
+    input ends, windows that end exactly at stream time are released too."""
     if scope is None:
         scope = [] if table == "quote_frames" else ["log_partition"]
     records = read_stream(spark, log_dir, table, files_per_batch)
@@ -157,16 +167,23 @@ def candle_stage1(spark: SparkSession, log_dir: str, out_dir: str, files_per_bat
             ["batch"],
         )
         _append_batch(quotes, archive, batch_id, "ts")
-        everything = store.read_table(s, archive).drop("day", "batch").distinct()
-        now = C.release(everything, 60_000, scope)
+        release(s, _archive_schema(quotes), batch_id, F.col("batch").between(0, batch_id - 1), True)
+
+    def release(s: SparkSession, schema, batch_id: int, before, settled: bool) -> None:
+        everything = store.read_table(s, archive, schema).drop("day", "batch").distinct()
+        now = C.release(everything, 60_000, scope, settled)
         if _exists(s, released_path):
-            earlier = store.read_table(s, released_path).filter(F.col("batch") < batch_id)
+            earlier = store.read_table(s, released_path, RELEASED).filter(before)
             now = now.join(earlier.select("isin", "window_start"), on=["isin", "window_start"], how="left_anti")
         staged = store.stage(s, now, out_dir)
         store.overwrite_partitions(staged.withColumn("batch", F.lit(batch_id).cast("long")), released_path, ["batch"])
-        J.publish_candles(staged, os.path.join(out_dir, "candle_log"))
+        J.publish_candles(staged, os.path.join(out_dir, "candle_log"), f"batch-{batch_id}")
 
-    return _run(records.writeStream.foreachBatch(batch), os.path.join(out_dir, "_checkpoint"), available_now)
+    query = _run(records.writeStream.foreachBatch(batch), os.path.join(out_dir, "_checkpoint"), available_now)
+    if available_now and _exists(spark, archive):
+        schema = QUOTES if table == "quote_frames" else LOG_QUOTES
+        release(spark, f"{schema}, day date, batch bigint", AT_END, F.col("batch") >= 0, False)
+    return query
 
 
 def minute_ohlc(spark: SparkSession, log_dir: str, out_dir: str, lateness: str = "10 minutes",
@@ -201,7 +218,7 @@ def minute_ohlc(spark: SparkSession, log_dir: str, out_dir: str, lateness: str =
 
 
 def read_quote_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return store.read_table(spark, os.path.join(out_dir, "quotes")).select("isin", "ts", "seq", "price")
+    return store.read_table(spark, os.path.join(out_dir, "quotes"), QUOTES).select("isin", "ts", "seq", "price")
 
 
 def read_catalog(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -211,8 +228,13 @@ def read_catalog(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_store(spark: SparkSession, out_dir: str) -> DataFrame:
-    return store.read_table(spark, os.path.join(out_dir, "store")).select(*CANDLE_COLUMNS)
+    return store.read_table(spark, os.path.join(out_dir, "store"), CANDLES).select(*CANDLE_COLUMNS)
 
 
 def read_released(spark: SparkSession, out_dir: str) -> DataFrame:
-    return store.read_table(spark, os.path.join(out_dir, "released")).select(*CANDLE_COLUMNS)
+    """Released candles. A window released at an earlier end of the input counts
+    only until stream time has passed it."""
+    rows = store.read_table(spark, os.path.join(out_dir, "released"), RELEASED)
+    settled = rows.filter(F.col("batch") >= 0)
+    last = rows.filter(F.col("batch") == AT_END).join(settled.select("isin", "window_start"), ["isin", "window_start"], "left_anti")
+    return settled.select(*CANDLE_COLUMNS).unionByName(last.select(*CANDLE_COLUMNS))

@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -12,12 +11,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", shuffle_partitions=8, app="candlekit-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="candlekit-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
-    yield session
+    yield build_session("local[8]", shuffle_partitions=8, app="candlekit-tests")
 
 
 @pytest.fixture(scope="session")

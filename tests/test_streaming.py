@@ -63,3 +63,16 @@ def test_ingest_stream_resumes_after_stop(spark, sf001):
     batch = jobs.ingest_quote_feed(spark, sf001, out_dir=tempfile.mkdtemp(prefix="candlekit-batch-"))
     assert streamed.exceptAll(batch).count() == 0
     assert batch.exceptAll(streamed).count() == 0
+
+
+def test_stage_one_stream_in_batches_equals_batch(spark, sf001):
+    landed = tempfile.mkdtemp(prefix="candlekit-landed-")
+    out = tempfile.mkdtemp(prefix="candlekit-stream-")
+    split_table(spark, sf001, "quote_log", "log_offset", 2, landed)
+    ST.candle_stage1(spark, landed, out, files_per_batch=1)
+    streamed = ST.read_released(spark, out)
+    batch = jobs.candle_stage1(spark, sf001)
+    assert streamed.exceptAll(batch).count() == 0
+    assert batch.exceptAll(streamed).count() == 0
+    logged = spark.read.parquet(os.path.join(out, "candle_log"))
+    assert logged.count() == logged.select("topic", "log_partition", "log_offset").distinct().count() >= batch.count()
