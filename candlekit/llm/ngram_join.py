@@ -146,8 +146,9 @@ def _verified(texts: DataFrame, pairs: DataFrame, folder: str) -> DataFrame:
                 shingles = list_array(np.concatenate(found), np.fromiter(map(len, found), np.int64, len(found)), pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), shingles], ["node", "shingles"])
 
+    # Both joins read the one shuffle that removes repeated sets.
     known = texts.select("text").mapInArrow(sets, "node bigint, shingles array<bigint>")
-    known = stage(spark, known.join(wanted, "node", "left_semi").dropDuplicates(["node"]), folder)
+    known = known.join(wanted, "node", "left_semi").dropDuplicates(["node"])
     left = known.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     right = known.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     shared = F.size(F.array_intersect("x", "y"))
@@ -224,9 +225,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     profiles = stage(spark, profiles, folder)
     sets = profiles.where("n > 0")
 
-    some = sets.select("node", "doc", F.explode(F.slice("pages", 1, FIRST_PAGES)).alias("page"))
-    first = some.groupBy("page").agg(F.min(F.struct("doc", "node")).alias("first"))
-    pairs = some.join(first, "page").select(F.col("node").alias("a"), F.col("first.node").alias("b")).where("a <> b").distinct()
+    some = sets.select("node", "doc", "n", F.explode(F.slice("pages", 1, FIRST_PAGES)).alias("page"))
+    first = some.groupBy("page").agg(F.min(F.struct("doc", "node", "n")).alias("first"))
+    pairs = some.join(first, "page").where("node <> first.node and 9 * least(n, first.n) >= 4 * (n + first.n)")
+    pairs = pairs.select(F.col("node").alias("a"), F.col("first.node").alias("b")).distinct()
     links = _verified(texts, pairs, folder)
     labels = components(links, folder)
 
