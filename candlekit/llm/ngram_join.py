@@ -2,7 +2,9 @@
 
 A document is a point: its shingles are hashed into groups, and the counts of
 the groups are its coordinates. Two sets share at most the sum of the lesser
-coordinates, which rules out most pairs before any set is looked at.
+coordinates, which rules out most pairs before any set is looked at. Counts are
+kept in unary, two bits for a group, with the sum of what lies beyond; large
+sets, of which much lies beyond, also have whole counts.
 
 The index over the points has pages instead of overlapping boxes. Linked sets of
 sizes a and b differ in at most (a + b) / 9 shingles, hence in at most as many
@@ -32,8 +34,10 @@ from candlekit.plans.store import stage
 from candlekit.session import run_folder
 
 WIDTH = 5
+#: Groups of the whole counts, and the least size of a set that has them.
 GROUPS = 128
-#: Groups of the coarse test, which counts up to two shingles in each.
+LARGE_SET = 1024
+#: Groups of the unary counts.
 BIT_GROUPS = 512
 FIRST_PAGES = 8
 
@@ -105,7 +109,8 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shingles in shingle_sets(batch.column("text")):
             sizes.append(len(shingles))
             ids.append(set_id(shingles))
-            points.append(np.bincount((shingles & np.uint64(GROUPS - 1)).view(np.int64), minlength=GROUPS))
+            large = len(shingles) >= LARGE_SET
+            points.append(np.bincount((shingles & np.uint64(GROUPS - 1)).view(np.int64), minlength=GROUPS)[: GROUPS * large])
             unary, more = group_bits(shingles)
             bits.append(unary)
             beyond.append(more)
@@ -116,7 +121,7 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 batch.column("doc"),
                 pa.array(sizes, pa.int64()),
                 pa.array(ids, pa.int64()),
-                list_array(flat(points).astype(np.int32), np.full(len(points), GROUPS), pa.int32()),
+                list_array(flat(points).astype(np.int32), np.fromiter(map(len, points), np.int64, len(points)), pa.int32()),
                 list_array(flat(bits), np.full(len(bits), BIT_GROUPS // 32), pa.int64()),
                 pa.array(beyond, pa.int32()),
                 list_array(flat(entries), np.fromiter(map(len, entries), np.int64, len(entries)), pa.int64()),
@@ -183,7 +188,8 @@ def _near(a: str, b: str):
     coarse = sum(common, F.least(f"{a}.beyond", f"{b}.beyond"))
     shared = F.aggregate(F.zip_with(f"{a}.point", f"{b}.point", lambda p, q: F.least(p, q)), F.lit(0), lambda x, y: x + y)
     sizes = F.col(f"{a}.n") + F.col(f"{b}.n")
-    return (9 * F.least(f"{a}.n", f"{b}.n") >= 4 * sizes) & (9 * coarse >= 4 * sizes) & (9 * shared >= 4 * sizes)
+    unknown = (F.size(f"{a}.point") == 0) | (F.size(f"{b}.point") == 0)
+    return (9 * F.least(f"{a}.n", f"{b}.n") >= 4 * sizes) & (9 * coarse >= 4 * sizes) & (unknown | (9 * shared >= 4 * sizes))
 
 
 def _open(members: DataFrame) -> DataFrame:
