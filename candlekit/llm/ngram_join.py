@@ -260,9 +260,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     links = _verified(texts, _between(members, hubs), folder)
     labels, members = _merge(labels, members, links, folder)
 
-    members = stage(spark, members.join(_open(members), "page", "left_semi"), folder)
-    largest = members.groupBy("page", "label").count().groupBy("page").agg(F.max_by("label", F.struct("count", "label")).alias("largest"))
-    links = _verified(texts, _between(members.join(largest, "page").where("label <> largest"), members), folder)
+    largest = members.groupBy("page", "label").count().groupBy("page")
+    largest = largest.agg(F.max_by("label", F.struct("count", "label")).alias("largest"), F.count("*").alias("labels"))
+    members = members.join(largest.where("labels > 1"), "page")
+    links = _verified(texts, _between(members.where("label <> largest"), members), folder)
     labels, _ = _merge(labels, members, links, folder)
 
     nodes = sets.groupBy("node").agg(F.min("doc").alias("doc")).join(labels, "node", "left")
