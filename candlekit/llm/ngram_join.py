@@ -119,6 +119,7 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc"),
+                batch.column("key"),
                 pa.array(sizes, pa.int64()),
                 pa.array(ids, pa.int64()),
                 list_array(flat(points).astype(np.int32), np.fromiter(map(len, points), np.int64, len(points)), pa.int32()),
@@ -126,33 +127,36 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(beyond, pa.int32()),
                 list_array(flat(entries), np.fromiter(map(len, entries), np.int64, len(entries)), pa.int64()),
             ],
-            ["doc", "n", "node", "point", "bits", "beyond", "pages"],
+            ["doc", "key", "n", "node", "point", "bits", "beyond", "pages"],
         )
 
 
-def _verified(texts: DataFrame, pairs: DataFrame, folder: str) -> DataFrame:
-    """The pairs ``a, b`` of set ids whose sets are similar enough."""
+def _verified(texts: DataFrame, profiles: DataFrame, pairs: DataFrame, folder: str) -> DataFrame:
+    """The pairs ``a, b`` of set ids whose sets are similar enough.
+
+    One text of each wanted set is cut into shingles again; ``key`` finds it."""
     spark = texts.sparkSession
     pairs = stage(spark, pairs, folder)
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    bits = hash_filter(wanted, "node")
+    keys = profiles.select("node", "key").join(wanted, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key"))
+    bits = hash_filter(keys, "key")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            ids, found = [], []
-            for shingles in shingle_sets(batch.column("text")):
-                node = set_id(shingles)
-                if node not in seen and may_hold(bits.value, np.array([node]))[0]:
-                    seen.add(node)
-                    ids.append(node)
-                    found.append(shingles.view(np.int64))
-            if ids:
-                shingles = list_array(np.concatenate(found), np.fromiter(map(len, found), np.int64, len(found)), pa.int64())
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), shingles], ["node", "shingles"])
+            keys = batch.column("key").to_numpy(zero_copy_only=False)
+            rows = []
+            for row in np.flatnonzero(may_hold(bits.value, keys)).tolist():
+                if keys[row] not in seen:
+                    seen.add(keys[row])
+                    rows.append(row)
+            if rows:
+                found = list(shingle_sets(batch.column("text").take(pa.array(rows))))
+                shingles = list_array(np.concatenate(found).view(np.int64), np.fromiter(map(len, found), np.int64, len(found)), pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array(map(set_id, found), pa.int64()), shingles], ["node", "shingles"])
 
     # Both joins read the one shuffle that removes repeated sets.
-    known = texts.select("text").mapInArrow(sets, "node bigint, shingles array<bigint>")
+    known = texts.select("key", "text").mapInArrow(sets, "node bigint, shingles array<bigint>")
     known = known.join(wanted, "node", "left_semi").dropDuplicates(["node"])
     left = known.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     right = known.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
@@ -226,8 +230,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "ngram_join")
-    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    profiles = texts.mapInArrow(_profiles, "doc bigint, n bigint, node bigint, point array<int>, bits array<bigint>, beyond int, pages array<bigint>")
+    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"))
+    profiles = texts.mapInArrow(_profiles, "doc bigint, key bigint, n bigint, node bigint, point array<int>, bits array<bigint>, beyond int, pages array<bigint>")
     profiles = stage(spark, profiles, folder)
     sets = profiles.where("n > 0")
 
@@ -235,7 +239,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     first = some.groupBy("page").agg(F.min(F.struct("doc", "node", "n")).alias("first"))
     pairs = some.join(first, "page").where("node <> first.node and 9 * least(n, first.n) >= 4 * (n + first.n)")
     pairs = pairs.select(F.col("node").alias("a"), F.col("first.node").alias("b")).distinct()
-    links = _verified(texts, pairs, folder)
+    links = _verified(texts, sets, pairs, folder)
     labels = components(links, folder)
 
     labelled = sets.join(labels, "node", "left").select(F.coalesce("label", "node").alias("label"), F.explode("pages").alias("page"))
@@ -257,13 +261,13 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     members = stage(spark, members, folder)
 
     hubs = members.groupBy("page").agg(F.max(F.struct("degree", "node", "n", "point", "bits", "beyond", "label")).alias("hub")).select("page", "hub.*")
-    links = _verified(texts, _between(members, hubs), folder)
+    links = _verified(texts, sets, _between(members, hubs), folder)
     labels, members = _merge(labels, members, links, folder)
 
     largest = members.groupBy("page", "label").count().groupBy("page")
     largest = largest.agg(F.max_by("label", F.struct("count", "label")).alias("largest"), F.count("*").alias("labels"))
     members = members.join(largest.where("labels > 1"), "page")
-    links = _verified(texts, _between(members.where("label <> largest"), members), folder)
+    links = _verified(texts, sets, _between(members.where("label <> largest"), members), folder)
     labels, _ = _merge(labels, members, links, folder)
 
     nodes = sets.groupBy("node").agg(F.min("doc").alias("doc")).join(labels, "node", "left")
