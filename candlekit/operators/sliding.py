@@ -47,7 +47,6 @@ def sliding_aggregate(
     duration_ms: int,
     parts: list[Part],
     payload: list[str],
-    item_id: str = "seq",
     late_items: bool = False,
 ) -> DataFrame:
     """Aggregate ``parts`` over data-anchored windows of ``duration_ms``.
@@ -124,7 +123,7 @@ def sliding_aggregate(
     if late_items:
         per_window = (
             per_window.unionByName(
-                _late_part_b(items, exploded, keys, L, parts, item_id)
+                _late_part_b(items, exploded, keys, L, parts)
             )
             .groupBy(*keys, "k", "s")
             .agg(
@@ -145,10 +144,11 @@ def sliding_aggregate(
     ).filter(F.col("n") > 0)
 
 
-def _late_part_b(items, exploded, keys, L, parts, item_id) -> DataFrame:
+def _late_part_b(items, exploded, keys, L, parts) -> DataFrame:
     """Part B of items with a short interval, as an equi-join on
     ``(key, bucket)`` plus a range filter. Only such items are probed, and
-    each probes the window starts of the buckets its interval covers."""
+    each probes the distinct window starts of the buckets its interval covers,
+    so an item meets a start once."""
     width = max(1, L // BUCKETS_PER_BLOCK)
     lo, hi = F.col("lo"), F.col("hi")
     block_end = (floor_div(lo, L) + 1) * F.lit(L) - 1
@@ -165,12 +165,9 @@ def _late_part_b(items, exploded, keys, L, parts, item_id) -> DataFrame:
     starts = (
         exploded.filter(~F.col("is_item") & (F.col("part") == "B"))
         .select(*keys, "k", "s", floor_div(F.col("s"), width).alias("bucket"))
+        .distinct()
     )
-    pairs = (
-        late.join(starts, on=[*keys, "bucket"])
-        .filter((F.col("s") >= lo) & (F.col("s") <= F.col("last")))
-        .dropDuplicates([*keys, "s", item_id])
-    )
+    pairs = late.join(starts, on=[*keys, "bucket"]).filter((F.col("s") >= lo) & (F.col("s") <= F.col("last")))
     return pairs.groupBy(*keys, "k", "s").agg(
         *[c for p in parts for c in p.over_rows()],
         F.lit(None).cast("long").alias("n_a"),

@@ -49,6 +49,15 @@ def test_late_quote_creates_no_window(spark):
     assert [(r["seq"], r["lateness_ms"], r["counted"]) for r in late] == [(3, 30000, True), (4, 90000, False)]
 
 
+def test_late_quotes_of_two_partitions_both_count(spark):
+    quotes = spark.createDataFrame(
+        [("A", at(t), seq, 10.0, partition) for partition in (0, 1) for seq, t in ((1, 200000), (2, 170000))],
+        "isin string, ts timestamp, seq long, price double, log_partition int",
+    )
+    got, rows = starts(C.drop_late(quotes, 60000, ["log_partition"]))
+    assert dict(zip(got, (r["n"] for r in rows))) == {140000: 4, 170001: 2}
+
+
 def test_carry_forward_keeps_latest_and_fills_gaps(spark):
     candles = spark.createDataFrame(
         [("A", at(-60000), at(0), 1, 10.0, 12.0, 9.0, 11.0),
