@@ -7,11 +7,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlekit.functions.ohlc import ohlc_aggregates, quote_parts
-from candlekit.functions.times import to_ms
+from candlekit.functions.times import floor_div, to_ms
 from candlekit.operators import lateness, sliding
 
 DEFAULT_WINDOW_MS = 60_000
@@ -133,48 +133,38 @@ def late_quotes(quotes: DataFrame, duration_ms: int = DEFAULT_WINDOW_MS, scope=N
     """Quotes behind stream time, how late, and whether any window took them.
 
     A late quote counts when some candidate window start of its instrument
-    lies in ``[stream_time - D, t]``; that is a bucketed range join of the
-    (few) late quotes against the window starts.
+    lies in ``[stream_time - D, t]``. That holds when the next start from the
+    lower end on is not behind ``t``. Time is cut into blocks of a window length,
+    so a quote asks for the next start in at most two blocks.
     """
     scope = ["log_partition"] if scope is None else scope
     timed = with_stream_time(quotes.select("isin", "ts", "seq", "price", *scope), scope)
     items = lateness.late_items(timed, duration_ms)
-    t = to_ms(F.col("ts"))
-    st = to_ms(F.col("stream_time"))
-    late = items.filter(st > t)
-    width = max(1, (duration_ms + 1) // sliding.BUCKETS_PER_BLOCK)
-    starts = items.select(
-        "isin", F.explode(F.array_compact(F.array("start_left", "start_right"))).alias("s")
-    ).select(
-        "isin", "s", (F.floor(F.col("s") / width)).cast("long").alias("bucket")
+    t, st = to_ms(F.col("ts")), to_ms(F.col("stream_time"))
+    length = duration_ms + 1
+    second_block = floor_div(F.col("hi"), length) * F.lit(length)
+    asked = F.when(st > t, F.array(F.col("lo"), F.when(F.col("lo") < second_block, second_block)))
+    kept = F.struct(*scope, "seq", "ts", "stream_time", "hi")
+    point = lambda at, quote: F.when(at.isNotNull(), F.struct(at.alias("at"), quote.alias("quote")))
+    no_quote = F.when(F.lit(False), kept)
+    points = F.concat(
+        F.array(point(F.col("start_left"), no_quote), point(F.col("start_right"), no_quote)),
+        F.coalesce(F.transform(asked, lambda at: point(at, kept)), F.array()),
     )
-    probes = late.filter(F.col("lo") <= F.col("hi")).withColumn(
-        "bucket",
-        F.explode(
-            F.sequence(
-                F.floor(F.col("lo") / width).cast("long"),
-                F.floor(F.col("hi") / width).cast("long"),
-            )
-        ),
-    )
-    counted = (
-        probes.join(starts, on=["isin", "bucket"])
-        .filter((F.col("s") >= F.col("lo")) & (F.col("s") <= F.col("hi")))
-        .select(*scope, "seq")
-        .distinct()
-        .withColumn("counted", F.lit(True))
+    rows = items.select("isin", F.inline(F.array_compact(points))).withColumn("block", floor_div(F.col("at"), length))
+    is_start = F.col("quote").isNull()
+    onwards = (
+        Window.partitionBy("isin", "block")
+        .orderBy(F.desc("at"), is_start.desc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    following = rows.withColumn("next_start", F.min(F.when(is_start, F.col("at"))).over(onwards)).filter(~is_start)
+    counted = F.coalesce(F.col("next_start") <= F.col("quote.hi"), F.lit(False))
     return (
-        late.join(counted, on=[*scope, "seq"], how="left")
-        .select(
-            *scope,
-            "seq",
-            "isin",
-            "ts",
-            "stream_time",
-            (st - t).alias("lateness_ms"),
-            F.coalesce(F.col("counted"), F.lit(False)).alias("counted"),
-        )
+        following.select("isin", "quote.*", counted.alias("counted"))
+        .groupBy(*scope, "seq", "isin", "ts", "stream_time")
+        .agg(F.max("counted").alias("counted"))
+        .select(*scope, "seq", "isin", "ts", "stream_time", (st - t).alias("lateness_ms"), "counted")
     )
 
 
@@ -208,8 +198,6 @@ def fill_gaps(bars: DataFrame, step: str = "INTERVAL 1 MINUTE") -> DataFrame:
     The per-instrument ordering is over minute candles, so its size is bounded
     by the time span, not by the number of quotes.
     """
-    from pyspark.sql import Window
-
     until = bars.agg(F.max("window_start").alias("until"))
     nxt = F.lead("window_start").over(Window.partitionBy("isin").orderBy("window_start"))
     last_minute = F.coalesce(F.col("next_start") - F.expr(step), F.col("until"))

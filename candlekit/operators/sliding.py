@@ -17,8 +17,10 @@ Both are running aggregates in one direction, partitioned by
 ``(key, block, part)``, so one exchange on ``(key, block)`` serves the window
 function and the final per-window merge, and a hot instrument is split into
 as many tasks as it has blocks. Items with a shorter interval (quotes that
-arrived late, see ``operators.lateness``) are exact in part A as well; their
-part B is a bucketed range join against the window starts of the same block.
+arrived late, see ``operators.lateness``) are exact in both parts, unless the
+interval ends inside the block in which it begins. Such intervals are cut into
+aligned cells of time, each cell is aggregated once, and a window start looks up
+the few cells that contain it; items and starts are never paired.
 """
 
 from __future__ import annotations
@@ -32,9 +34,8 @@ from candlekit.functions.times import floor_div
 # Columns holding the candidate window starts an item contributes.
 START_COLUMNS = ["start_left", "start_right"]
 
-# Sub-blocks per block for the range join of late items: a late item probes
-# about 1/BUCKETS_PER_BLOCK of a block's window starts per bucket it spans.
-BUCKETS_PER_BLOCK = 16
+# Widths of the cells that inner intervals are cut into grow by this factor.
+CELL_RATIO = 8
 
 
 def _row(keys: dict[str, Column], payload: list[tuple[str, Column]]) -> Column:
@@ -76,7 +77,7 @@ def sliding_aggregate(
             pay,
         )
 
-    full = (hi - lo) == F.lit(D)
+    to_block_end = hi >= _block_end(lo, L)
     counts = lo <= hi
     candidates = []
     for c in START_COLUMNS:
@@ -86,7 +87,7 @@ def sliding_aggregate(
         candidates.append(F.when(start.isNotNull(), row(k, "B", start, start, False, nulls)))
     rows = F.array_compact(
         F.array(
-            F.when(counts & full, row(k_lo, "B", lo, null_ms, True, values)),
+            F.when(counts & to_block_end, row(k_lo, "B", lo, null_ms, True, values)),
             F.when(counts & (k_hi == k_lo + 1), row(k_lo + 1, "A", -hi, null_ms, True, values)),
             *candidates,
         )
@@ -123,14 +124,14 @@ def sliding_aggregate(
     if late_items:
         per_window = (
             per_window.unionByName(
-                _late_part_b(items, exploded, keys, L, parts)
+                _inner_intervals(items, exploded, keys, L, parts)
             )
             .groupBy(*keys, "k", "s")
             .agg(
                 *[c for p in parts for c in p.merged()],
                 F.max("n_a").alias("n_a"),
                 F.max("n_b").alias("n_b"),
-                F.max("n_l").alias("n_l"),
+                F.sum("n_l").alias("n_l"),
             )
         )
 
@@ -144,36 +145,53 @@ def sliding_aggregate(
     ).filter(F.col("n") > 0)
 
 
-def _late_part_b(items, exploded, keys, L, parts) -> DataFrame:
-    """Part B of items with a short interval, as an equi-join on
-    ``(key, bucket)`` plus a range filter. Only such items are probed, and
-    each probes the distinct window starts of the buckets its interval covers,
-    so an item meets a start once."""
-    width = max(1, L // BUCKETS_PER_BLOCK)
+def _block_end(lo: Column, L: int) -> Column:
+    """Last window start of the block in which ``lo`` lies."""
+    return (floor_div(lo, L) + 1) * F.lit(L) - 1
+
+
+def _cells(lo: Column, hi: Column, widths: list[int]) -> Column:
+    """Cut ``[lo, hi]`` into the widest aligned cells: structs of ``level``, the
+    place of the width in ``widths``, and ``cell``, the number of the cell."""
+
+    def numbers(first: Column, end: Column, level: int) -> Column:
+        cells = F.when(first < end, F.sequence(first, end - 1)).otherwise(F.array().cast("array<bigint>"))
+        return F.transform(cells, lambda i: F.struct(F.lit(level).alias("level"), i.alias("cell")))
+
+    bounds = [(floor_div(lo + F.lit(w - 1), w), floor_div(hi + 1, w)) for w in widths]
+    parts = []
+    for level, (first, end) in enumerate(bounds):
+        if level + 1 == len(widths):
+            parts.append(numbers(first, end, level))
+            continue
+        wider_first, wider_end = (x * CELL_RATIO for x in bounds[level + 1])
+        has_wider = wider_first < wider_end
+        parts.append(numbers(first, F.when(has_wider, wider_first).otherwise(end), level))
+        parts.append(numbers(F.when(has_wider, wider_end).otherwise(end), end, level))
+    return F.concat(*parts)
+
+
+def _inner_intervals(items, exploded, keys, L, parts) -> DataFrame:
+    """Aggregates of the items whose interval ends before its block does, for
+    every window start in it: one row for each cell that holds such items."""
+    widths = [1]
+    while widths[-1] * CELL_RATIO <= L:
+        widths.append(widths[-1] * CELL_RATIO)
     lo, hi = F.col("lo"), F.col("hi")
-    block_end = (floor_div(lo, L) + 1) * F.lit(L) - 1
-    last = F.least(hi, block_end)
-    late = (
-        items.filter((lo <= hi) & ((hi - lo) < F.lit(L - 1)))
-        .withColumn("last", last)
-        .withColumn(
-            "bucket",
-            F.explode(F.sequence(floor_div(lo, width), floor_div(F.col("last"), width))),
-        )
-        .drop(*START_COLUMNS)
+    inner = items.filter((lo <= hi) & (hi < _block_end(lo, L)))
+    cells = (
+        inner.withColumn("at", F.explode(_cells(lo, hi, widths)))
+        .groupBy(*keys, "at.level", "at.cell")
+        .agg(*[c for p in parts for c in p.over_rows()], F.count(F.lit(1)).alias("n_l"))
     )
     starts = (
         exploded.filter(~F.col("is_item") & (F.col("part") == "B"))
-        .select(*keys, "k", "s", floor_div(F.col("s"), width).alias("bucket"))
+        .select(*keys, "k", "s")
         .distinct()
+        .select(*keys, "k", "s", F.posexplode(F.array(*[floor_div(F.col("s"), w) for w in widths])).alias("level", "cell"))
     )
-    pairs = late.join(starts, on=[*keys, "bucket"]).filter((F.col("s") >= lo) & (F.col("s") <= F.col("last")))
-    return pairs.groupBy(*keys, "k", "s").agg(
-        *[c for p in parts for c in p.over_rows()],
-        F.lit(None).cast("long").alias("n_a"),
-        F.lit(None).cast("long").alias("n_b"),
-        F.count(F.lit(1)).alias("n_l"),
-    )
+    none = F.lit(None).cast("long")
+    return starts.join(cells, on=[*keys, "level", "cell"]).drop("level", "cell").select("*", none.alias("n_a"), none.alias("n_b"))
 
 
 def quote_items(quotes: DataFrame, duration_ms: int, time_col: str = "ts") -> DataFrame:
