@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from candlekit.functions.ohlc import ohlc_aggregates, quote_parts
 from candlekit.functions.times import floor_div, to_ms
 from candlekit.operators import lateness, sliding
+from candlekit.plans.store import stage
+from candlekit.session import run_folder
 
 DEFAULT_WINDOW_MS = 60_000
 
@@ -32,7 +34,12 @@ def sliding_ohlc(quotes: DataFrame, duration_ms: int = DEFAULT_WINDOW_MS) -> Dat
 
 
 def with_stream_time(quotes: DataFrame, scope: list[str]) -> DataFrame:
-    return lateness.stream_time(quotes, scope=scope)
+    """The quotes with their stream time, written once to the shared folder:
+    the passes that follow then neither decode the log nor order it again."""
+    spark = quotes.sparkSession
+    folder = run_folder(spark, "stream_time")
+    typed = stage(spark, quotes.select("isin", "ts", "seq", "price", *scope), folder)
+    return stage(spark, lateness.stream_time(typed, scope=scope), folder)
 
 
 def drop_late(
@@ -45,7 +52,10 @@ def drop_late(
     log partition (stream time is kept per partition); empty means one feed.
     """
     scope = ["log_partition"] if scope is None else scope
-    timed = with_stream_time(quotes.select("isin", "ts", "seq", "price", *scope), scope)
+    return _open_windows(with_stream_time(quotes, scope), duration_ms)
+
+
+def _open_windows(timed: DataFrame, duration_ms: int) -> DataFrame:
     items = lateness.late_items(timed, duration_ms)
     windows = sliding.sliding_aggregate(
         items, ["isin"], duration_ms, quote_parts(), payload=["price", "seq"], late_items=True
@@ -84,8 +94,9 @@ def release(
     the final stream time of the instrument's partition. With ``settled``, only
     those that end before it, in which no later quote can count."""
     scope = ["log_partition"] if scope is None else scope
-    candles = drop_late(quotes, duration_ms, scope)
-    finals = final_stream_times(quotes, scope)
+    timed = with_stream_time(quotes, scope)
+    candles = _open_windows(timed, duration_ms)
+    finals = final_stream_times(timed, scope)
     closed = F.col("window_end") < F.col("final_time") if settled else F.col("window_end") <= F.col("final_time")
     return candles.join(finals, on="isin").filter(closed).drop("final_time")
 
@@ -138,7 +149,7 @@ def late_quotes(quotes: DataFrame, duration_ms: int = DEFAULT_WINDOW_MS, scope=N
     so a quote asks for the next start in at most two blocks.
     """
     scope = ["log_partition"] if scope is None else scope
-    timed = with_stream_time(quotes.select("isin", "ts", "seq", "price", *scope), scope)
+    timed = with_stream_time(quotes, scope)
     items = lateness.late_items(timed, duration_ms)
     t, st = to_ms(F.col("ts")), to_ms(F.col("stream_time"))
     length = duration_ms + 1

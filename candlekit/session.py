@@ -29,9 +29,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     for key, value in SESSION_CONFIG.items():
         builder = builder.config(key, value)
     spark = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions)).getOrCreate()
-    if not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
-        # All tasks run on this machine, so a local folder is shared by them.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="candlekit-"))
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
@@ -49,8 +46,13 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    A session on one machine gets a temporary folder where it is unset."""
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="candlekit-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: the jobs need a shared folder for "
