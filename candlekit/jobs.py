@@ -29,11 +29,22 @@ from candlekit.streaming import jobs as ST
 from candlekit.sources import instrument_feed as IF
 from candlekit.sources import quote_feed as QF
 from candlekit.sources import quote_log as QL
-from candlekit.tables import CANDLE_COLUMNS, read_landed
+from candlekit.tables import CANDLE_COLUMNS, CANDLES, read_landed
 
 WINDOW_MS = 60_000
 
 
+def _out(spark: SparkSession, job: str, out_dir: str | None) -> str:
+    return out_dir or S.run_folder(spark, job)
+
+
+def _stored_by_day(candles: DataFrame, path: str) -> DataFrame:
+    """Write candles partitioned by UTC date of window_start and read them back."""
+    rows = store.with_day(candles, "window_start")
+    store.overwrite_partitions(rows, path, ["day"], ["isin", "window_start"])
+    return store.read_table(candles.sparkSession, path, rows.schema).select(*candles.columns)
+
+
 def _log_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     S.prepare(spark)
     quotes, _ = QL.read_quotes(read_landed(spark, data_dir, "quote_log"))
@@ -43,9 +54,18 @@ def _log_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- quote log --------------------------------------------------------------
 
 
-def read_quote_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed quotes of the quote log: key as instrument, offset as order."""
-    return _log_quotes(spark, data_dir)
+def _quarantined_quotes(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Quotes of the quote log, with its rejected records written to ``out``."""
+    S.prepare(spark)
+    quotes, rejects = QL.read_quotes(read_landed(spark, data_dir, "quote_log"))
+    store.write_table(rejects, os.path.join(out, "quote_log_rejects"))
+    return quotes
+
+
+def read_quote_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed quotes of the quote log: key as instrument, offset as order.
+    Rejected records are quarantined with their reason."""
+    return _quarantined_quotes(spark, data_dir, _out(spark, "read_quote_log", out_dir))
 
 
 def quote_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,9 +121,16 @@ def final_candles(spark: SparkSession, data_dir: str, stream_time=None) -> DataF
     )
 
 
-def candle_stage1(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage one: final 60 s candles, late quotes dropped, closed windows only."""
-    return C.release(_log_quotes(spark, data_dir), WINDOW_MS, ["log_partition"])
+def candle_stage1(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stage one: final 60 s candles, late quotes dropped, closed windows only.
+
+    Writes rejected records, the candles as a table partitioned by UTC date of
+    window_start, and the same candles as records of a candle log."""
+    out = _out(spark, "candle_stage1", out_dir)
+    released = C.release(_quarantined_quotes(spark, data_dir, out), WINDOW_MS, ["log_partition"])
+    candles = _stored_by_day(released, os.path.join(out, "candles"))
+    J.publish_candles(candles, os.path.join(out, "candle_log"), store.source_name(data_dir))
+    return candles
 
 
 def ohlc_by_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,9 +143,11 @@ def last_quote_per_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.last_quote(_log_quotes(spark, data_dir))
 
 
-def minute_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candles on clock-aligned UTC minutes."""
-    return C.clock_ohlc(_log_quotes(spark, data_dir), "minute")
+def minute_ohlc(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Candles on clock-aligned UTC minutes, written as a table partitioned by
+    UTC date of window_start."""
+    out = _out(spark, "minute_ohlc", out_dir)
+    return _stored_by_day(C.clock_ohlc(_log_quotes(spark, data_dir), "minute"), os.path.join(out, "candles"))
 
 
 def hourly_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,10 +168,6 @@ def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- feeds ---------------------------------------------------------------
 
 
-def _out(spark: SparkSession, job: str, out_dir: str | None) -> str:
-    return out_dir or S.run_folder(spark, job)
-
-
 def ingest_quote_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode quote frames, quarantine rejects, write quotes partitioned by
     UTC date of ts, and return the quote table."""
@@ -190,9 +215,13 @@ def _log_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return CL.read_candles(read_landed(spark, data_dir, "candle_log"))[0]
 
 
-def read_candle_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed candles of the candle log."""
-    return _log_candles(spark, data_dir)
+def read_candle_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed candles of the candle log. Rejected records are quarantined with
+    their reason."""
+    S.prepare(spark)
+    candles, rejects = CL.read_candles(read_landed(spark, data_dir, "candle_log"))
+    store.write_table(rejects, os.path.join(_out(spark, "read_candle_log", out_dir), "candle_log_rejects"))
+    return candles
 
 
 def candle_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,17 +252,16 @@ def candle_stage2(spark: SparkSession, data_dir: str, out_dir: str | None = None
     log = read_landed(spark, data_dir, "candle_log")
     candles, rejects = CL.read_candles(log)
     store.write_table(rejects, os.path.join(out, "candle_log_rejects"))
-    rows = R.rewindow(candles, WINDOW_MS)
-    path = os.path.join(out, "store")
-    store.overwrite_partitions(store.with_day(rows, "window_start"), path, ["day"], ["isin", "window_start"])
-    return store.read_table(spark, path).select(*CANDLE_COLUMNS)
+    return _stored_by_day(R.rewindow(candles, WINDOW_MS), os.path.join(out, "store"))
 
 
-def retain_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+def retain_candles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The stage-two store without windows older than 30 minutes behind the
-    stream time of their log partition."""
+    stream time of their log partition, written anew: days on which every
+    window has expired have no partition in it."""
+    out = _out(spark, "retain_candles", out_dir)
     candles = _log_candles(spark, data_dir)
-    return R.retain(R.rewindow(candles, WINDOW_MS), candles)
+    return _stored_by_day(R.retain(R.rewindow(candles, WINDOW_MS), candles), os.path.join(out, "store"))
 
 
 def candle_replays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,44 +356,56 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landed(spark, data_dir, "lookup_requests")
 
 
-def recent_candles(spark: SparkSession, data_dir: str, isin: str | None = None, as_of=None) -> DataFrame:
-    """One instrument's stage-two candles over the 30 minutes up to ``as_of``.
+def _store(spark: SparkSession, data_dir: str, store_dir: str | None) -> DataFrame:
+    """The stage-two store in ``store_dir``, or a new one built from the log."""
+    if store_dir is None:
+        store_dir = S.run_folder(spark, "candle_store")
+        candle_stage2(spark, data_dir, store_dir)
+    return store.read_table(spark, os.path.join(store_dir, "store"), f"{CANDLES}, day date")
 
-    Without arguments: the instrument with the most stage-two windows and its
-    latest window start."""
-    rows = _stage2(spark, data_dir)
-    if isin is None or as_of is None:
-        pick = (
-            rows.groupBy("isin")
-            .agg(F.count(F.lit(1)).alias("c"), F.max("window_start").alias("last"))
-            .orderBy(F.desc("c"), "isin")
-            .limit(1)
-            .collect()
-        )
-        if not pick:
-            return rows.limit(0)
-        isin = pick[0]["isin"] if isin is None else isin
-        as_of = pick[0]["last"] if as_of is None else as_of
-    return L.recent_candles(rows, isin, as_of)
-
-
-def recent_candles_all(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+
+def recent_candles(
+    spark: SparkSession, data_dir: str, isin: str | None = None, as_of=None, store_dir: str | None = None
+) -> DataFrame:
+    """One instrument's stage-two candles over the 30 minutes up to ``as_of``,
+    read from the store that ``candle_stage2`` wrote to ``store_dir``.
+
+    Without a store, one is built first. Without ``isin`` and ``as_of``, the job
+    reports on the instrument with the most windows, up to its latest one; a
+    lookup for ``as_of`` alone is an error."""
+    S.prepare(spark)
+    rows = _store(spark, data_dir, store_dir)
+    if as_of is None:
+        known = rows if isin is None else rows.filter(F.col("isin") == isin)
+        windows = known.groupBy("isin").agg(F.count(F.lit(1)).alias("c"), F.max("window_start").alias("last"))
+        pick = windows.orderBy(F.desc("c"), "isin").first()
+        if pick is None:
+            return rows.select(*CANDLE_COLUMNS).limit(0)
+        isin, as_of = pick["isin"], pick["last"]
+    return L.recent_candles(rows, isin, as_of).select(*CANDLE_COLUMNS)
+
+
+def recent_candles_all(spark: SparkSession, data_dir: str, as_of=None, store_dir: str | None = None) -> DataFrame:
     """Every instrument's candles over the 30 minutes up to ``as_of``
-    (default: the latest window start)."""
-    rows = _stage2(spark, data_dir)
-    if as_of is not None:
-        return L.recent_candles_all(rows, as_of)
-    last = rows.agg(F.max("window_start").alias("__t"))
-    return (
-        rows.crossJoin(F.broadcast(last))
-        .filter(F.col("window_start").between(F.col("__t") - F.expr("INTERVAL 30 MINUTES"), F.col("__t")))
-        .drop("__t")
-    )
+    (default: the latest window start), read from the store."""
+    S.prepare(spark)
+    rows = _store(spark, data_dir, store_dir)
+    as_of = rows.agg(F.max("window_start")).first()[0] if as_of is None else as_of
+    return L.recent_candles_all(rows, as_of).select(*CANDLE_COLUMNS)
 
 
-def serve_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every logged lookup answered from the stage-two candles."""
-    return L.serve(_requests(spark, data_dir), _stage2(spark, data_dir))
+def _reported_requests(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """The logged lookups, with those that name no instrument written to ``out``."""
+    requests = _requests(spark, data_dir)
+    store.write_table(L.request_errors(requests), os.path.join(out, "request_errors"))
+    return requests
+
+
+def serve_lookups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every logged lookup answered from the stage-two candles. Requests without
+    an instrument are written as errors."""
+    requests = _reported_requests(spark, data_dir, _out(spark, "serve_lookups", out_dir))
+    return L.serve(requests, _stage2(spark, data_dir))
 
 
 def lookup_responses_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -381,9 +421,10 @@ def lookups_without_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.unanswered(requests, L.serve(requests, rows), rows)
 
 
-def lookup_from_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lookups answered from stage-one candles computed from the quote log."""
-    requests = _requests(spark, data_dir)
+def lookup_from_quotes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lookups answered from stage-one candles computed from the quote log.
+    Requests without an instrument are written as errors."""
+    requests = _reported_requests(spark, data_dir, _out(spark, "lookup_from_quotes", out_dir))
     stage1 = C.release(_log_quotes(spark, data_dir), WINDOW_MS, ["log_partition"])
     return L.serve(requests, stage1, extra=["n"])
 
