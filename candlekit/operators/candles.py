@@ -136,8 +136,9 @@ def whole_history_ohlc(quotes: DataFrame) -> DataFrame:
 
 def last_quote(quotes: DataFrame) -> DataFrame:
     """The latest quote to arrive per instrument (highest ``seq``)."""
-    latest = F.max_by(F.struct("ts", "seq", "price"), F.col("seq"))
-    return quotes.groupBy("isin").agg(latest.alias("q")).select("isin", "q.ts", "q.seq", "q.price")
+    return quotes.groupBy("isin").agg(
+        F.max_by("ts", "seq").alias("ts"), F.max("seq").alias("seq"), F.max_by("price", "seq").alias("price")
+    )
 
 
 def late_quotes(quotes: DataFrame, duration_ms: int = DEFAULT_WINDOW_MS, scope=None) -> DataFrame:
