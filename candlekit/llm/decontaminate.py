@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlekit.llm.arrays import LOWER, hash_spans, list_array, slices, text_buffers, window_hashes
+from candlekit.llm.arrays import hash_spans, list_array, slices, text_buffers, window_hashes
 from candlekit.llm.hash_filter import hash_filter, may_hold
 
 WINDOW = 8
@@ -32,9 +32,9 @@ UNITS = (
 
 _BYTE = np.arange(256)
 _DIGIT = (_BYTE >= 48) & (_BYTE < 58)
-_UPPER = (_BYTE >= 65) & (_BYTE < 91)
-_WORD = _DIGIT | _UPPER | ((_BYTE >= 97) & (_BYTE < 123)) | (_BYTE >= 128)
+_WORD = _DIGIT | ((_BYTE >= 65) & (_BYTE < 91)) | ((_BYTE >= 97) & (_BYTE < 123)) | (_BYTE >= 128)
 _STOP = np.isin(_BYTE, [10, 33, 46, 58, 63])
+_UPPER = np.array([chr(point).isupper() for point in range(0x10000)])
 NUMBER, NAME, UNIT = (np.uint64(x) for x in (101, 102, 103))
 
 
@@ -44,44 +44,81 @@ def _hash_words(words: list[str]) -> np.ndarray:
     return np.sort(hash_spans(data, np.append(0, ends[:-1]), ends))
 
 
-def template(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template word hashes, the hashes of the words themselves, and where each
-    word starts. ``edges`` are the byte offsets at which texts begin.
+def fold_case(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts with the case of all letters folded, and where each begins.
+    Folding changes the length of some letters, but never the number of words."""
+    texts = [data[a:b].tobytes().decode("utf-8", "surrogateescape").casefold() for a, b in zip(edges[:-1], edges[1:])]
+    folded = [x.encode("utf-8", "surrogateescape") for x in texts]
+    return np.frombuffer(b"".join(folded), np.uint8), np.append(0, np.cumsum([len(x) for x in folded], dtype=np.int64))
 
-    A name is a word with only its first letter in upper case that does not
-    begin a sentence. A point or comma between digits belongs to the number.
-    """
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    inside, digit = _WORD[data].copy(), _DIGIT[data]
-    inside[1:-1] |= ((data[1:-1] == 46) | (data[1:-1] == 44)) & digit[:-2] & digit[2:]
+
+def word_spans(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each word. A point or comma between digits belongs to
+    the number; words never cross texts."""
+    inside, digit = _WORD[data], _DIGIT[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[edges] = True
+    inside[1:-1] |= ((data[1:-1] == 46) | (data[1:-1] == 44)) & digit[:-2] & digit[2:] & ~edge[1:-2] & ~edge[2:-1]
     starts = np.flatnonzero(inside & (np.append(True, ~inside[:-1]) | edge[:-1]))
-    ends = np.flatnonzero(inside & (np.append(~inside[1:], True) | edge[1:])) + 1
-    words = hash_spans(LOWER[data], starts, ends)
-    upper = np.append(0, np.cumsum(_UPPER[data]))
+    return starts, np.flatnonzero(inside & (np.append(~inside[1:], True) | edge[1:])) + 1
+
+
+def capitals(data: np.ndarray) -> np.ndarray:
+    """Which bytes begin an upper-case letter of any alphabet."""
+    wide = np.append(data, np.zeros(2, np.uint8)).astype(np.int32)
+    out = _UPPER[data]
+    out[data >= 128] = False
+    two, three = np.flatnonzero((data >= 0xC2) & (data < 0xE0)), np.flatnonzero((data >= 0xE0) & (data < 0xF0))
+    out[two] = _UPPER[(wide[two] & 31) << 6 | wide[two + 1] & 63]
+    out[three] = _UPPER[(wide[three] & 15) << 12 | (wide[three + 1] & 63) << 6 | wide[three + 2] & 63]
+    return out
+
+
+def template(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each word: its hash with case folded, the same with placeholders for
+    numbers and units, whether it is written like a name, whether it begins a
+    sentence, and where it starts. ``edges`` are the byte offsets at which texts
+    begin, and the end of the last.
+
+    A word is written like a name if only its first letter is in upper case and
+    others follow.
+    """
+    if not len(data):
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, dtype=bool), np.zeros(0, dtype=bool), np.zeros(0, np.int64)
+    starts, ends = word_spans(data, edges)
+    folded, folded_edges = fold_case(data, edges)
+    words = hash_spans(folded, *word_spans(folded, folded_edges))
+    capital = capitals(data)
+    upper = np.append(0, np.cumsum(capital))
+    letters = np.append(0, np.cumsum((data & 0xC0) != 0x80))
     stops = np.append(0, np.cumsum(_STOP[data]))
-    other = np.append(0, np.cumsum(~digit & _WORD[data]))
+    other = np.append(0, np.cumsum(~_DIGIT[data] & _WORD[data]))
     previous = np.append(0, ends[:-1])
-    opening = (stops[starts] > stops[previous]) | edge[starts] | (np.searchsorted(edges, starts, side="right") != np.searchsorted(edges, previous, side="right"))
+    opening = (stops[starts] > stops[previous]) | (np.searchsorted(edges, starts, side="right") != np.searchsorted(edges, previous - 1, side="right"))
     opening[:1] = True
-    out = words.copy()
-    out[np.isin(words, _UNIT_HASHES)] = UNIT
-    out[_UPPER[data[starts]] & (upper[ends] - upper[starts] == 1) & (ends - starts > 1) & ~opening] = NAME
-    out[other[ends] == other[starts]] = NUMBER
-    return out, words, starts
+    marks = words.copy()
+    marks[np.isin(words, _UNIT_HASHES)] = UNIT
+    marks[other[ends] == other[starts]] = NUMBER
+    return words, marks, capital[starts] & (upper[ends] - upper[starts] == 1) & (letters[ends] - letters[starts] > 1), opening, starts
 
 
 _UNIT_HASHES = _hash_words(UNITS)
 
 
+def _in_windows(marked: np.ndarray) -> np.ndarray:
+    """How many words of each window are marked."""
+    total = np.append(0, np.cumsum(marked))
+    return total[WINDOW:] - total[:-WINDOW]
+
+
 def template_windows(text: Column, bits=None) -> Column:
     """Windows of each text that ``bits`` lets through (all without it): their
     hashes, first words, and the words in their slots.
 
-    Windows with more than half of their words in slots say too little and are
-    left out. Null texts and texts of fewer than eight words have none.
+    A window with names has two hashes, one with the names as slots and one with
+    the names as words, which also fits a copy in other case. Windows with more
+    than half of their words in slots say too little and are left out. Null
+    texts and texts of fewer than eight words have none.
     """
 
     @F.arrow_udf("array<struct<hash: bigint, at: int, slots: array<bigint>, n_words: int>>")
@@ -91,24 +128,32 @@ def template_windows(text: Column, bits=None) -> Column:
         lengths, hashes, places, slots, sizes, totals = [], [], [], [], [], []
         for a, b in slices(offsets):
             own, edges = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
-            marks, words, starts = template(own, edges)
+            words, plain, name, opening, starts = template(own, edges)
             cuts = np.searchsorted(starts, edges)
-            found = window_hashes(marks, WINDOW)
-            slot = marks <= UNIT
-            n_slots = np.append(0, np.cumsum(slot))
             text_of = np.repeat(np.arange(b - a), np.diff(cuts))
-            at = np.arange(len(found))
-            keep = (text_of[at] == text_of[at + WINDOW - 1]) & (n_slots[at + WINDOW] - n_slots[at] <= WINDOW // 2)
-            if allowed is not None:
-                keep &= may_hold(allowed, found)
-            at = at[keep]
-            lengths.append(np.bincount(text_of[at], minlength=b - a) if len(at) else np.zeros(b - a, np.int64))
-            hashes.append(found[at].view(np.int64))
-            places.append(at - cuts[text_of[at]] if len(at) else at)
-            totals.append(np.diff(cuts)[text_of[at]] if len(at) else at)
-            spread = at[:, None] + np.arange(WINDOW)
-            marked = slot[spread] if len(at) else np.zeros((0, WINDOW), dtype=bool)
-            slots.append(words[spread[marked]].view(np.int64))
+            whole = text_of[WINDOW - 1 :] == text_of[: max(0, len(words) - WINDOW + 1)]
+            found = []
+            before = np.zeros(len(words), dtype=bool)
+            for names in (before, name & ~opening):
+                marks = np.where(names, NAME, plain)
+                slot = marks <= UNIT
+                keep = whole & (_in_windows(slot) <= WINDOW // 2)
+                if names is not before:
+                    keep &= _in_windows(names & ~before) > 0
+                hashed = window_hashes(marks, WINDOW)
+                if allowed is not None:
+                    keep &= may_hold(allowed, hashed)
+                at = np.flatnonzero(keep)
+                found.append((at, hashed[at], slot[at[:, None] + np.arange(WINDOW)]))
+                before = names
+            at, hashed, marked = (np.concatenate(x) for x in zip(*found))
+            order = np.argsort(at, kind="stable")
+            at, hashed, marked = at[order], hashed[order], marked[order]
+            lengths.append(np.bincount(text_of[at], minlength=b - a))
+            hashes.append(hashed.view(np.int64))
+            places.append(at - cuts[text_of[at]])
+            totals.append(np.diff(cuts)[text_of[at]])
+            slots.append(words[(at[:, None] + np.arange(WINDOW))[marked]].view(np.int64))
             sizes.append(marked.sum(axis=1))
         join = lambda parts, kind: np.concatenate(parts).astype(kind) if parts else np.zeros(0, kind)
         fields = pa.StructArray.from_arrays(
