@@ -115,17 +115,19 @@ def template_windows(text: Column, bits=None) -> Column:
     """Windows of each text that ``bits`` lets through (all without it): their
     hashes, first words, and the words in their slots.
 
-    A window with names has two hashes, one with the names as slots and one with
-    the names as words, which also fits a copy in other case. Windows with more
-    than half of their words in slots say too little and are left out. Null
-    texts and texts of fewer than eight words have none.
+    A window with names has one hash with the names as slots and one with the
+    names as words, which also fits a copy in other case. A capitalised word that
+    begins a sentence may be a name or not, so its windows have hashes for both;
+    ``opened`` tells those that take it for a name. Windows with more than half
+    of their words in slots say too little and are left out. Null texts and texts
+    of fewer than eight words have none.
     """
 
-    @F.arrow_udf("array<struct<hash: bigint, at: int, slots: array<bigint>, n_words: int>>")
+    @F.arrow_udf("array<struct<hash: bigint, at: int, slots: array<bigint>, n_words: int, opened: boolean>>")
     def find(column: pa.Array) -> pa.Array:
         data, offsets = text_buffers(column)
         allowed = None if bits is None else bits.value
-        lengths, hashes, places, slots, sizes, totals = [], [], [], [], [], []
+        lengths, hashes, places, slots, sizes, totals, opened = [], [], [], [], [], [], []
         for a, b in slices(offsets):
             own, edges = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
             words, plain, name, opening, starts = template(own, edges)
@@ -134,7 +136,7 @@ def template_windows(text: Column, bits=None) -> Column:
             whole = text_of[WINDOW - 1 :] == text_of[: max(0, len(words) - WINDOW + 1)]
             found = []
             before = np.zeros(len(words), dtype=bool)
-            for names in (before, name & ~opening):
+            for names in (before, name & ~opening, name):
                 marks = np.where(names, NAME, plain)
                 slot = marks <= UNIT
                 keep = whole & (_in_windows(slot) <= WINDOW // 2)
@@ -144,11 +146,12 @@ def template_windows(text: Column, bits=None) -> Column:
                 if allowed is not None:
                     keep &= may_hold(allowed, hashed)
                 at = np.flatnonzero(keep)
-                found.append((at, hashed[at], slot[at[:, None] + np.arange(WINDOW)]))
+                found.append((at, hashed[at], slot[at[:, None] + np.arange(WINDOW)], np.full(len(at), names is name)))
                 before = names
-            at, hashed, marked = (np.concatenate(x) for x in zip(*found))
+            at, hashed, marked, taken = (np.concatenate(x) for x in zip(*found))
             order = np.argsort(at, kind="stable")
             at, hashed, marked = at[order], hashed[order], marked[order]
+            opened.append(taken[order])
             lengths.append(np.bincount(text_of[at], minlength=b - a))
             hashes.append(hashed.view(np.int64))
             places.append(at - cuts[text_of[at]])
@@ -162,8 +165,9 @@ def template_windows(text: Column, bits=None) -> Column:
                 pa.array(join(places, np.int32)),
                 list_array(join(slots, np.int64), join(sizes, np.int64), pa.int64()),
                 pa.array(join(totals, np.int32)),
+                pa.array(join(opened, bool)),
             ],
-            ["hash", "at", "slots", "n_words"],
+            ["hash", "at", "slots", "n_words", "opened"],
         )
         ends = np.append(0, np.cumsum(join(lengths, np.int64))).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), fields)
@@ -182,20 +186,25 @@ def find_benchmark_passages(
     one document. Items of fewer than eight words cannot be told from ordinary
     text and are not searched for.
     """
-    items = benchmark.select(F.col(item_col).alias("item_id"), F.explode(template_windows(F.col(item_text))).alias("w"))
-    items = items.select("item_id", F.col("w.hash").alias("hash"), F.col("w.at").alias("item_at"), F.col("w.slots").alias("item_slots"), F.col("w.n_words").alias("item_words"))
+    items = benchmark.select(F.col(item_col).alias("item_id"), F.explode(template_windows(F.col(item_text))).alias("item"))
+    items = items.select("item_id", "item", F.col("item.hash").alias("hash"))
     bits = hash_filter(items, "hash")
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.explode(template_windows(F.col(text_col), bits)).alias("w"))
-    texts = texts.select("doc_id", F.col("w.hash").alias("hash"), F.col("w.at").alias("at"), F.col("w.slots").alias("slots"))
-    both = F.arrays_zip("item_slots", "slots")
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.explode(template_windows(F.col(text_col), bits)).alias("own"))
+    texts = texts.select("doc_id", "own", F.col("own.hash").alias("hash"))
+    both = F.arrays_zip(F.col("item.slots").alias("item_slots"), F.col("own.slots").alias("slots"))
+    # A word that begins a sentence may differ without being a name, so each
+    # alignment also counts without the windows that take such words for names.
+    firm = ~F.col("item.opened") & ~F.col("own.opened")
+    reading = lambda rows: F.struct(
+        F.size(F.collect_set(F.when(rows, F.col("item.at")))).alias("n_windows"),
+        F.array_distinct(F.flatten(F.collect_set(F.when(rows, both)))).alias("pairs"),
+    )
     passages = (
         texts.join(items, "hash")
-        .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-        .agg(
-            F.countDistinct("item_at").alias("n_windows"),
-            F.max("item_words").alias("item_words"),
-            F.array_distinct(F.flatten(F.collect_set(both))).alias("pairs"),
-        )
+        .groupBy("doc_id", "item_id", (F.col("own.at") - F.col("item.at")).alias("shift"))
+        .agg(F.max("item.n_words").alias("item_words"), F.array(reading(firm), reading(F.lit(True))).alias("readings"))
+        .select("doc_id", "item_id", "item_words", F.inline("readings"))
+        .where("n_windows > 0")
         .withColumn("n_words", F.col("n_windows") + WINDOW - 1)
     )
     one_to_one = lambda side: F.size(F.array_distinct(F.transform("pairs", lambda x: x[side]))) == F.size("pairs")
