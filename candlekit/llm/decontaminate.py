@@ -5,7 +5,8 @@ whose original words are the template's slots. Windows of eight template words
 are hashed and joined with those of the benchmark. Matches on one alignment of
 a text and an item form a passage; it counts if it is long enough and its slots
 are consistent, each value of the item standing for one value of the text and
-the other way round.
+the other way round. Windows with too many slots to say much, and items shorter
+than a window, are compared word for word.
 
 Before the join, texts drop windows that a bit set of the benchmark's hashes
 rules out. The bit set has a fixed size whatever the size of the benchmark.
@@ -13,12 +14,14 @@ rules out. The bit set has a fixed size whatever the size of the benchmark.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlekit.llm.arrays import hash_spans, list_array, slices, text_buffers, window_hashes
+from candlekit.llm.arrays import hash_spans, list_array, mix, slices, text_buffers, window_hashes
 from candlekit.llm.hash_filter import hash_filter, may_hold
 
 WINDOW = 8
@@ -111,16 +114,20 @@ def _in_windows(marked: np.ndarray) -> np.ndarray:
     return total[WINDOW:] - total[:-WINDOW]
 
 
-def template_windows(text: Column, bits=None) -> Column:
+def template_windows(text: Column, bits=None, short: Sequence[int] | None = None) -> Column:
     """Windows of each text that ``bits`` lets through (all without it): their
     hashes, first words, and the words in their slots.
 
     A window with names has one hash with the names as slots and one with the
     names as words, which also fits a copy in other case. A capitalised word that
     begins a sentence may be a name or not, so its windows have hashes for both;
-    ``opened`` tells those that take it for a name. Windows with more than half
-    of their words in slots say too little and are left out. Null texts and texts
-    of fewer than eight words have none.
+    ``opened`` tells those that take it for a name. Where numbers and units fill
+    more than half of a window, its hash is that of the words themselves; names
+    are slots only while at most half of the window is.
+
+    A text of fewer than eight words is one window of all its words. With
+    ``short``, texts have windows of these widths instead, each once, to be
+    compared with such short texts. Null texts have none.
     """
 
     @F.arrow_udf("array<struct<hash: bigint, at: int, slots: array<bigint>, n_words: int, opened: boolean>>")
@@ -139,15 +146,27 @@ def template_windows(text: Column, bits=None) -> Column:
             for names in (before, name & ~opening, name):
                 marks = np.where(names, NAME, plain)
                 slot = marks <= UNIT
-                keep = whole & (_in_windows(slot) <= WINDOW // 2)
-                if names is not before:
-                    keep &= _in_windows(names & ~before) > 0
                 hashed = window_hashes(marks, WINDOW)
+                crowded = _in_windows(slot) > WINDOW // 2
+                if names is before:
+                    keep = whole.copy()
+                    hashed[crowded] = window_hashes(words, WINDOW)[crowded]
+                else:
+                    keep = whole & ~crowded & (_in_windows(names & ~before) > 0)
                 if allowed is not None:
                     keep &= may_hold(allowed, hashed)
                 at = np.flatnonzero(keep)
                 found.append((at, hashed[at], slot[at[:, None] + np.arange(WINDOW)], np.full(len(at), names is name)))
                 before = names
+            for width in range(1, WINDOW) if short is None else short:
+                hashed = window_hashes(words, width)
+                at = np.flatnonzero(text_of[width - 1 :] == text_of[: len(hashed)])
+                if short is None:
+                    at = at[np.diff(cuts)[text_of[at]] == width]
+                if allowed is not None:
+                    at = at[may_hold(allowed, hashed[at])]
+                at = at[np.unique(mix(hashed[at] + text_of[at].astype(np.uint64)), return_index=True)[1]]
+                found.append((at, hashed[at], np.zeros((len(at), WINDOW), dtype=bool), np.zeros(len(at), dtype=bool)))
             at, hashed, marked, taken = (np.concatenate(x) for x in zip(*found))
             order = np.argsort(at, kind="stable")
             at, hashed, marked = at[order], hashed[order], marked[order]
@@ -182,14 +201,16 @@ def find_benchmark_passages(
     item_id, n_words`` (of the longest passage), ``item_share`` and ``exact``
     (no slot differs).
 
-    Null and short texts and items match nothing. Rows with equal ids count as
-    one document. Items of fewer than eight words cannot be told from ordinary
-    text and are not searched for.
+    Null and empty texts and items match nothing. Rows with equal ids count as
+    one document. Items of fewer than eight words are found where a text holds
+    all their words in a row, unchanged; very short ones also stand in ordinary
+    text, which ``n_words`` tells.
     """
     items = benchmark.select(F.col(item_col).alias("item_id"), F.explode(template_windows(F.col(item_text))).alias("item"))
     items = items.select("item_id", "item", F.col("item.hash").alias("hash"))
     bits = hash_filter(items, "hash")
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.explode(template_windows(F.col(text_col), bits)).alias("own"))
+    short = sorted(row[0] for row in items.where(F.col("item.n_words") < WINDOW).select("item.n_words").distinct().collect())
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.explode(template_windows(F.col(text_col), bits, short)).alias("own"))
     texts = texts.select("doc_id", "own", F.col("own.hash").alias("hash"))
     both = F.arrays_zip(F.col("item.slots").alias("item_slots"), F.col("own.slots").alias("slots"))
     # A word that begins a sentence may differ without being a name, so each
@@ -205,7 +226,7 @@ def find_benchmark_passages(
         .agg(F.max("item.n_words").alias("item_words"), F.array(reading(firm), reading(F.lit(True))).alias("readings"))
         .select("doc_id", "item_id", "item_words", F.inline("readings"))
         .where("n_windows > 0")
-        .withColumn("n_words", F.col("n_windows") + WINDOW - 1)
+        .withColumn("n_words", F.least(F.col("n_windows") + WINDOW - 1, "item_words"))
     )
     one_to_one = lambda side: F.size(F.array_distinct(F.transform("pairs", lambda x: x[side]))) == F.size("pairs")
     return (
