@@ -43,14 +43,24 @@ _WORD_BYTES[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 63, BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def word_pairs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_pairs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash of every pair of adjacent words, with the first byte of the first
-    word and the byte after the second. Numbers and punctuation only separate."""
-    inside = np.zeros(len(data) + 2, dtype=np.int8)
+    word and the byte after the second. Numbers and punctuation only separate.
+    Neither words nor pairs cross texts, which begin at ``offsets``."""
+    inside = np.zeros(len(data) + 2, dtype=bool)
     inside[1:-1] = _WORD_BYTES[data]
-    steps = np.diff(inside)
-    starts, ends = np.flatnonzero(steps == 1), np.flatnonzero(steps == -1)
-    return window_hashes(hash_spans(LOWER[data], starts, ends), 2), starts[:-1], ends[1:]
+    edge = np.zeros(len(data) + 1, dtype=bool)
+    edge[offsets] = True
+    starts = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
+    ends = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
+    text = np.searchsorted(offsets, starts, side="right")
+    within = np.flatnonzero(text[1:] == text[:-1])
+    return window_hashes(hash_spans(LOWER[data], starts, ends), 2)[within], starts[within], ends[within + 1]
+
+
+def notice_pairs(notice: str) -> np.ndarray:
+    data = np.frombuffer(notice.encode(), np.uint8)
+    return word_pairs(data, np.array([0, len(data)]))[0]
 
 
 def signatures(pairs: np.ndarray) -> np.ndarray:
@@ -69,7 +79,7 @@ class Notices:
     """Word pairs of all notices, and the band values of their windows."""
 
     def __init__(self, notices: dict[str, list[str]]):
-        self.pairs = [(name, np.unique(word_pairs(np.frombuffer(x.encode(), np.uint8))[0])) for name, texts in notices.items() for x in texts]
+        self.pairs = [(name, np.unique(notice_pairs(x))) for name, texts in notices.items() for x in texts]
         self.longest = max(len(pairs) for _, pairs in self.pairs)
         self.fewest = min(int(np.ceil(CONTAINED * len(pairs))) for _, pairs in self.pairs)
         every = self.every = np.unique(np.concatenate([pairs for _, pairs in self.pairs]))
@@ -131,7 +141,7 @@ def find_licences(text: Column, notices: dict[str, list[str]] = NOTICES) -> Colu
         rows: list[list[dict]] = [[] for _ in range(len(column))]
         for a, b in slices(offsets):
             own = data[offsets[a] : offsets[b]]
-            pairs, starts, ends = word_pairs(own)
+            pairs, starts, ends = word_pairs(own, offsets[a : b + 1] - offsets[a])
             windows = known.windows(pairs) if len(pairs) else pairs
             if not len(windows):
                 continue
@@ -143,9 +153,8 @@ def find_licences(text: Column, notices: dict[str, list[str]] = NOTICES) -> Colu
                 first = int(offsets[a + i] - offsets[a])
                 for name, p, q in known.verify(pairs[low:high], np.unique(np.maximum(near, 0) // STRIDE)):
                     start, end = int(starts[low + p]), int(ends[low + q])
-                    if end <= offsets[a + i + 1] - offsets[a]:
-                        before = len(own[first:start].tobytes().decode())
-                        rows[a + i].append({"licence": name, "start": before, "end": before + len(own[start:end].tobytes().decode())})
+                    before = len(own[first:start].tobytes().decode())
+                    rows[a + i].append({"licence": name, "start": before, "end": before + len(own[start:end].tobytes().decode())})
         return pa.array(rows, pa.list_(pa.struct([("licence", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
 
     return find(text)
