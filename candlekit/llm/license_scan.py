@@ -4,9 +4,10 @@ Texts and notices become pairs of adjacent words (lower case, without
 punctuation and numbers). Windows of eight pairs, one at every fourth pair, get
 a MinHash signature in bands of one row. Any five pairs in a row lie inside one
 window, so a notice shares at least half of some window's pairs with a notice
-window, and sixteen bands miss it with a probability under 2 ** -16. Windows
-that share a band are then compared exactly: a notice is found where the text
-around the window contains enough of its word pairs.
+window, and sixteen bands miss it with a probability under 2 ** -16. Shorter
+notices fill too little of a window for that; their pairs are looked up one by
+one. Texts with a likely window are then compared exactly: a notice is found
+where a stretch of its length contains enough of its word pairs.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 
 from candlekit.llm.arrays import LOWER, hash_spans, slices, text_buffers, window_hashes
 
-#: Short notices by which texts state their licence.
+#: Notices by which texts state their licence, and passages that only the whole
+#: text of a licence holds.
 NOTICES = {
     "mit": ["Released under the MIT License", "Licensed under the MIT License", "Distributed under the terms of the MIT License"],
     "apache-2.0": ["Licensed under the Apache License, Version 2.0", "Released under the Apache License, Version 2.0"],
@@ -31,10 +33,68 @@ NOTICES = {
     "agpl": ["under the terms of the GNU Affero General Public License as published by the Free Software Foundation"],
     "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted", "Licensed under the BSD License"],
     "mpl-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-    "cc-by": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
-    "cc-by-sa": ["Licensed under CC BY-SA 4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "cc-by-nc": ["Licensed under CC BY-NC 4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "all-rights-reserved": ["All rights reserved"],
 }
+NOTICES["mit"] += [
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+    "(the Software), to deal in the Software without restriction"
+]
+NOTICES["apache-2.0"] += [
+    "Subject to the terms and conditions of this License, each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, "
+    "no-charge, royalty-free, irrevocable copyright license to reproduce, prepare Derivative Works of"
+]
+NOTICES["gpl"] += [
+    "The GNU General Public License is a free, copyleft license for software and other kinds of works",
+    "the GNU General Public License is intended to guarantee your freedom to share and change free software",
+]
+NOTICES["lgpl"] += [
+    "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU General Public License"
+]
+NOTICES["agpl"] += [
+    "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works, specifically designed to "
+    "ensure cooperation with the community"
+]
+NOTICES["mpl-2.0"] += [
+    "Each Contributor hereby grants You a world-wide, royalty-free, non-exclusive license under intellectual property rights "
+    "(other than patent or trademark) Licensable by such Contributor"
+]
+NOTICES |= {
+    "isc": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies"
+    ],
+    "0bsd": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. "
+        "The software is provided as is and the author disclaims all warranties"
+    ],
+    "zlib": [
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and "
+        "redistribute it freely"
+    ],
+    "unlicense": ["This is free and unencumbered software released into the public domain"],
+    "cc0": [
+        "The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and Related Rights (defined below) "
+        "upon the creator and subsequent owner(s)"
+    ],
+    "bsl-1.0": [
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying "
+        "documentation covered by this license"
+    ],
+    "epl": ["The accompanying program is provided under the terms of this Eclipse Public License"],
+}
+for _short, _long in {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}.items():
+    NOTICES[f"cc-{_short.lower()}"] = [
+        f"Licensed under CC {_short} 4.0",
+        f"licensed under a Creative Commons {_long} 4.0 International License",
+        f"You accept and agree to be bound by the terms and conditions of this Creative Commons {_long} 4.0 International Public License",
+    ]
 WINDOW, STRIDE, BANDS = 8, 4, 16
 CONTAINED = 0.8
 
@@ -79,10 +139,14 @@ class Notices:
     """Word pairs of all notices, and the band values of their windows."""
 
     def __init__(self, notices: dict[str, list[str]]):
-        self.pairs = [(name, np.unique(notice_pairs(x))) for name, texts in notices.items() for x in texts]
-        self.longest = max(len(pairs) for _, pairs in self.pairs)
-        self.fewest = min(int(np.ceil(CONTAINED * len(pairs))) for _, pairs in self.pairs)
-        every = self.every = np.unique(np.concatenate([pairs for _, pairs in self.pairs]))
+        texts = [(name, notice_pairs(x)) for name, texts in notices.items() for x in texts]
+        every = self.every = np.unique(np.concatenate([pairs for _, pairs in texts]))
+        #: Name, length, pairs needed, and which of ``every`` belong to it.
+        self.notices = [(name, len(x), int(np.ceil(CONTAINED * len(np.unique(x)))), np.isin(every, x)) for name, x in texts]
+        self.fewest = min(needed for _, _, needed, _ in self.notices)
+        self.short = np.unique(np.concatenate([x for _, x in texts if len(x) <= STRIDE] or [every[:0]]))
+        self.short_bits = np.zeros(1 << 16, dtype=bool)
+        self.short_bits[self.short & np.uint64(0xFFFF)] = True
         # The least value of a window is that of one of its pairs, so the values
         # of single pairs stand for every window that a notice can have.
         self.bits = np.zeros((BANDS, 1 << 16), dtype=bool)
@@ -93,36 +157,40 @@ class Notices:
             self.values.append(values)
 
     def windows(self, pairs: np.ndarray) -> np.ndarray:
-        """Windows that share at least one band with a notice and hold as many
-        pairs of notices as the shortest one needs."""
+        """Windows that share at least one band with a notice, or a pair with a
+        short one, and hold as many pairs of notices as the shortest one needs."""
         found = signatures(pairs)
         hit = np.zeros(found.shape[1], dtype=bool)
         for band, row in enumerate(found):
             likely = np.flatnonzero(self.bits[band, row & 0xFFFF])
             hit[likely[np.isin(row[likely], self.values[band])]] = True
+        likely = np.flatnonzero(self.short_bits[pairs & np.uint64(0xFFFF)])
+        hit[likely[np.isin(pairs[likely], self.short)] // STRIDE] = True
         windows = np.flatnonzero(hit)
         held = np.zeros(len(pairs) + WINDOW + STRIDE, np.int64)
         for k in range(WINDOW):
-            at = np.minimum(windows * STRIDE + k, len(pairs) - 1)
-            held[windows] += np.isin(pairs[at], self.every)
+            at = windows * STRIDE + k
+            held[windows] += np.isin(pairs[np.minimum(at, len(pairs) - 1)], self.every) & (at < len(pairs))
         return windows[held[windows] >= min(self.fewest, STRIDE + 1)]
 
-    def verify(self, pairs: np.ndarray, windows: np.ndarray) -> list[tuple[str, int, int]]:
-        """Notices that the text around the windows contains: name, first pair
-        and last pair, the best notice for each stretch of text."""
+    def verify(self, pairs: np.ndarray) -> list[tuple[str, int, int]]:
+        """Notices that a text contains: name, first pair and last pair, the best
+        notice for each stretch of text."""
+        place = np.minimum(np.searchsorted(self.every, pairs), len(self.every) - 1)
+        known = np.flatnonzero(self.every[place] == pairs)
+        place = place[known]
         found = []
-        for window in windows.tolist():
-            low = max(0, window * STRIDE - self.longest)
-            near = pairs[low : window * STRIDE + WINDOW + self.longest]
-            for name, own in self.pairs:
-                at = np.flatnonzero(np.isin(near, own))
-                while len(at):
-                    run = at[at < at[0] + len(own) + 1]
-                    if len(np.unique(near[run])) >= CONTAINED * len(own):
-                        found.append((-len(run), low + int(run[0]), low + int(run[-1]), name))
-                        at = at[len(run) :]
-                    else:
-                        at = at[1:]
+        for name, length, needed, own in self.notices:
+            at = known[own[place]]
+            close = np.flatnonzero(at[needed - 1 :] - at[: max(0, len(at) - needed + 1)] <= length)
+            after = 0
+            for i in close.tolist():
+                if i < after:
+                    continue
+                run = at[i : np.searchsorted(at, at[i] + length + 1)]
+                if len(np.unique(pairs[run])) >= needed:
+                    found.append((-len(run), int(run[0]), int(run[-1]), name))
+                    after = i + len(run)
         best: list[tuple[str, int, int]] = []
         for _, first, last, name in sorted(set(found)):
             if all(last < a or b < first for _, a, b in best):
@@ -149,9 +217,8 @@ def find_licences(text: Column, notices: dict[str, list[str]] = NOTICES) -> Colu
             texts = np.unique(np.concatenate([np.searchsorted(cuts, np.minimum(windows * STRIDE + k, len(pairs) - 1), side="right") - 1 for k in (0, WINDOW - 1)]))
             for i in texts.tolist():
                 low, high = cuts[i], cuts[i + 1]
-                near = windows[(windows * STRIDE < high) & (windows * STRIDE + WINDOW > low)] * STRIDE - low
                 first = int(offsets[a + i] - offsets[a])
-                for name, p, q in known.verify(pairs[low:high], np.unique(np.maximum(near, 0) // STRIDE)):
+                for name, p, q in known.verify(pairs[low:high]):
                     start, end = int(starts[low + p]), int(ends[low + q])
                     before = len(own[first:start].tobytes().decode())
                     rows[a + i].append({"licence": name, "start": before, "end": before + len(own[start:end].tobytes().decode())})
