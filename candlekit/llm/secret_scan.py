@@ -25,8 +25,16 @@ BASE_KINDS = ["assign", "access", "hex"]
 KINDS = [*BASE_KINDS, "novel"]
 
 #: Words behind which a random string is probably a credential.
-SENSITIVE_WORDS = ("auth", "bearer", "credential", "private", "signature", "session", "cookie", "pwd", "access", "key")
-SENSITIVE = re.compile(r"(?:" + "|".join(SENSITIVE_WORDS) + r")[^\n]{0,24}?(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{20,})", re.IGNORECASE | re.ASCII)
+SENSITIVE_WORDS = (
+    "password", "passwd", "secret", "token", "auth", "bearer", "credential", "private", "signature", "session", "cookie", "pwd", "access", "key",
+)
+#: The string may stand on a later line, and go on over the lines of a key block.
+#: It is only looked at, so that a sensitive word inside it counts as well.
+SENSITIVE = re.compile(
+    r"(?:" + "|".join(SENSITIVE_WORDS) + r")(?=.{0,24}?(?<![A-Za-z0-9+/_=-])"
+    r"([A-Za-z0-9+/_=-]{20,}(?:\r?\n[A-Za-z0-9+/=]{40,})*(?:\r?\n[A-Za-z0-9+/=]+(?=\r?\n-----END))?))",
+    re.IGNORECASE | re.ASCII | re.DOTALL,
+)
 #: Names that occur in much code, as the start of every dictionary.
 IDENTIFIERS = (
     "access account address application authorization bearer certificate client configuration connection content "
@@ -59,8 +67,7 @@ def secret_spans(text: str) -> list[tuple[int, int, str]]:
         found += [(*m.span(), 1) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [(*m.span(), 2) for m in HEX.finditer(text)]
     if any(word in lower for word in SENSITIVE_WORDS):
-        for m in SENSITIVE.finditer(text):
-            start, end = m.span(1)
+        for start, end in dict.fromkeys(m.span(1) for m in SENSITIVE.finditer(text)):
             if not any(a < end and start < b for a, b, _ in found) and novelty(text, start, end) >= NOVELTY:
                 found.append((start, end, 3))
     return [(start, end, KINDS[kind]) for start, end, kind in sorted(found, key=lambda x: (x[0], x[2]))]
