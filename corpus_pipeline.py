@@ -20,11 +20,22 @@ from candlekit.session import run_folder
 from candlekit.tables import table_path
 
 
+#: Least cosine with a learned language. Held-out documents of known languages
+#: with twenty letters or more have 0.21 at least, texts in other scripts about 0.1.
+LEAST_SCORE = 0.15
+#: Shorter texts have low scores in their own language too.
+TWENTY_LETTERS = r"(?:\p{L}\P{L}*+){20}"
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter, which no language can claim."""
+    """Drop documents without a letter and those in none of the languages that
+    the labelled ones are in. Without labels, all documents with letters stay."""
     languages = language_id.learn_languages(docs)
-    found = docs.withColumn("_found", language_id.predict_language(F.col("text"), languages).getField("lang"))
-    return found.where(F.col("_found") != language_id.UNKNOWN).select(*docs.columns)
+    if not languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("_found", language_id.predict_language(F.col("text"), languages))
+    known = (F.col("_found.score") >= LEAST_SCORE) | ~F.col("text").rlike(TWENTY_LETTERS)
+    return found.where((F.col("_found.lang") != language_id.UNKNOWN) & known).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
