@@ -46,18 +46,27 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return kept.select(*[text.get(c, F.col(c)).alias(c) for c in docs.columns])
 
 
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a key of its own for each row, in a written table, so
+    that every later read sees the same keys. Ids may be null or repeated."""
+    return stage(spark, docs.withColumn("_row", F.monotonically_increasing_id()), run_folder(spark, "corpus_pipeline"))
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of similar ones."""
-    groups = ngram_join.similar_groups(docs)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    rows = with_row_keys(spark, docs)
+    groups = ngram_join.similar_groups(rows, "_row").select(F.col("doc_id").alias("_row"), "component_id")
+    ranked = groups.join(rows.select("_row", "doc_id"), "_row")
+    first = ranked.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
-    leaks = decontaminate.find_benchmark_passages(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    rows = with_row_keys(spark, docs)
+    leaks = decontaminate.find_benchmark_passages(rows, benchmark, "_row").select(F.col("doc_id").alias("_row")).distinct()
+    return rows.join(leaks, "_row", "left_anti").select(*docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
