@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlekit.llm import byte_bpe, decontaminate, language_id, license_scan, line_dedup, ngram_join
-from candlekit.llm import quality_rules, secret_scan, token_counts, web_archive
+from candlekit.llm import quality_rules, secret_scan, token_counts, toxicity, web_archive, whitening
 from candlekit.session import run_folder
 from candlekit.tables import table_path
 
@@ -111,3 +111,20 @@ def document_quality(spark: SparkSession, data_dir: str, policy: int = 2) -> Dat
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~quality_rules.passes(1)).alias("base_failed"), quality_rules.passes(policy).alias("kept"), "failed_bits",
     )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main whitened components of each embedding, one row for each."""
+    white = whitening.whiten(_table(spark, data_dir, "embeddings").select("vec_id", "embedding"), "embedding")
+    parts = F.posexplode(F.arrays_zip("white.whitened", "white.explained")).alias("at", "part")
+    return white.select("vec_id", "white", parts).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "white.n", "white.deviation", "part.whitened", "part.explained", "white.identity_error"
+    )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from the labels not held out."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    machine = toxicity.learn_toxicity(docs, _table(spark, data_dir, "labels").where(~held_out()))
+    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.toxicity(F.col("text"), machine).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
