@@ -21,6 +21,7 @@ from candlekit.operators import candles as C
 from candlekit.operators import catalog as K
 from candlekit.operators import lookup as L
 from candlekit.operators import quality as Q
+from candlekit.operators import reports as P
 from candlekit.operators import restage as R
 from candlekit.plans import candle_job as J
 from candlekit.plans import store
@@ -438,6 +439,34 @@ def candles_to_json(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return store.read_table(spark, path).select("isin", "day", "candles", "json")
 
 
+# -- reports -----------------------------------------------------------------
+
+
+def candle_release_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long finished candles take to reach the candle log, hour by hour."""
+    return P.release_delays(_log_candles(spark, data_dir))
+
+
+def candle_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows in which the candle log disagrees with stage one over the quotes."""
+    expected = C.release(_log_quotes(spark, data_dir), WINDOW_MS, ["log_partition"])
+    return P.audit_candle_log(expected, _log_candles(spark, data_dir))
+
+
+def end_of_day_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Prices and change of every listed instrument on each trading day, written
+    partitioned by day."""
+    report = P.end_of_day(C.clock_ohlc(_log_quotes(spark, data_dir), "day"), _events(spark, data_dir))
+    path = os.path.join(_out(spark, "end_of_day_report", out_dir), "report")
+    store.overwrite_partitions(report, path, ["day"], ["isin"])
+    return store.read_table(spark, path, report.schema).select(*report.columns)
+
+
+def realised_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each instrument moved on each day, from minute candles."""
+    return P.realised_volatility(C.clock_ohlc(_log_quotes(spark, data_dir), "minute"))
+
+
 # -- publishing, the whole job, and table maintenance ------------------------
 
 
@@ -546,7 +575,7 @@ def candle_stage1_streaming(spark: SparkSession, data_dir: str, out_dir: str | N
     S.prepare(spark)
     out = _out(spark, "candle_stage1_streaming", out_dir)
     ST.candle_stage1(spark, data_dir, out)
-    return ST.read_released(spark, out)
+    return ST.read_released(spark, out).select(*CANDLE_COLUMNS)
 
 
 def candle_job_streaming(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -555,7 +584,7 @@ def candle_job_streaming(spark: SparkSession, data_dir: str, out_dir: str | None
     out = _out(spark, "candle_job_streaming", out_dir)
     stage_one, stage_two = os.path.join(out, "stage_one"), os.path.join(out, "stage_two")
     ST.candle_stage1(spark, data_dir, stage_one, table="quote_frames")
-    ST.candle_stage2(spark, os.path.join(stage_one, "candle_log"), stage_two, own_folder=True)
+    ST.candle_stage2(spark, os.path.join(stage_one, "candle_log"), stage_two, own_folder=True, due_path=os.path.join(stage_one, "due"))
     return ST.read_store(spark, stage_two)
 
 

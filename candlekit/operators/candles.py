@@ -55,12 +55,12 @@ def drop_late(
     return _open_windows(with_stream_time(quotes, scope), duration_ms)
 
 
-def _open_windows(timed: DataFrame, duration_ms: int) -> DataFrame:
+def _open_windows(timed: DataFrame, duration_ms: int, keys: tuple[str, ...] = ("isin",)) -> DataFrame:
     items = lateness.late_items(timed, duration_ms)
     windows = sliding.sliding_aggregate(
-        items, ["isin"], duration_ms, quote_parts(), payload=["price", "seq"], late_items=True
+        items, list(keys), duration_ms, quote_parts(), payload=["price", "seq"], late_items=True
     )
-    return sliding.to_candles(windows, duration_ms, ["isin"])
+    return sliding.to_candles(windows, duration_ms, list(keys))
 
 
 def final_candles(candles: DataFrame, stream_time) -> DataFrame:
@@ -88,17 +88,38 @@ def release(
     quotes: DataFrame,
     duration_ms: int = DEFAULT_WINDOW_MS,
     scope: list[str] | None = None,
-    settled: bool = False,
 ) -> DataFrame:
     """Stage one: late quotes dropped, and only windows that have closed by
-    the final stream time of the instrument's partition. With ``settled``, only
-    those that end before it, in which no later quote can count."""
+    the final stream time of the instrument's partition."""
     scope = ["log_partition"] if scope is None else scope
     timed = with_stream_time(quotes, scope)
     candles = _open_windows(timed, duration_ms)
     finals = final_stream_times(timed, scope)
-    closed = F.col("window_end") < F.col("final_time") if settled else F.col("window_end") <= F.col("final_time")
-    return candles.join(finals, on="isin").filter(closed).drop("final_time")
+    return candles.join(finals, on="isin").filter(F.col("window_end") <= F.col("final_time")).drop("final_time")
+
+
+def release_next(timed: DataFrame, passed: DataFrame, duration_ms: int, scope: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """One step of stage one over a log that arrives in parts.
+
+    ``timed`` holds the new quotes and those kept by the step before, with their
+    stream times; ``passed`` has the stream time before and after the step of each
+    log partition (``before``, ``after``). An instrument's records are expected in
+    one partition, as a keyed log has them.
+
+    Returns the candles released by this step; those that end exactly at stream
+    time, which a further quote of that millisecond could still change; and the
+    quotes to keep, which can count in a window that is not released yet: those of
+    the last window length.
+    """
+    # One row for each log partition, a number fixed by the log's configuration.
+    passed = F.broadcast(passed)
+    join = lambda rows: rows.join(passed, on=scope) if scope else rows.crossJoin(passed)
+    open_before = F.col("before").isNull() | (F.col("window_end") >= F.col("before"))
+    candles = join(_open_windows(timed, duration_ms, (*scope, "isin"))).filter(open_before)
+    settled = candles.filter(F.col("window_end") < F.col("after")).drop("before", "after")
+    due = candles.filter(F.col("window_end") == F.col("after")).drop("before", "after")
+    kept = join(timed).filter(to_ms(F.col("ts")) >= to_ms(F.col("after")) - F.lit(duration_ms + 1)).drop("before", "after")
+    return settled, due, kept
 
 
 def clock_ohlc(quotes: DataFrame, unit: str) -> DataFrame:

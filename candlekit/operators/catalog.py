@@ -78,13 +78,24 @@ def lifecycle(events: DataFrame) -> DataFrame:
 
 def daily_snapshots(events: DataFrame) -> DataFrame:
     """The catalog at the end of every UTC day from the first event's day to
-    the last one's: day, isin, description, added_at.
+    the last one's: day, isin, description, added_at."""
+    return _listed_daily(events, events.agg(F.to_date(F.max("ts")).alias("last_day")))
+
+
+def listed_on(events: DataFrame, days: DataFrame) -> DataFrame:
+    """The catalog at the end of each of the distinct UTC dates ``days.day``."""
+    # One row for each day, whatever the number of quotes and instruments.
+    until = days.agg(F.max("day").alias("last_day"))
+    return _listed_daily(events, until).join(F.broadcast(days), on="day", how="left_semi")
+
+
+def _listed_daily(events: DataFrame, span: DataFrame) -> DataFrame:
+    """Catalog rows at the end of each day, up to the one ``last_day`` of ``span``.
 
     Per instrument, the deciding event at the end of day d is the highest seq
     among events of days <= d: a running max_by over the instrument's days,
     spread over the days until its next day with events.
     """
-    span = events.agg(F.to_date(F.max("ts")).alias("last_day"))
     per_day = events.groupBy("isin", F.to_date("ts").alias("day")).agg(_latest().alias("e"))
     by_day = Window.partitionBy("isin").orderBy("day")
     upto = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -101,12 +112,12 @@ def daily_snapshots(events: DataFrame) -> DataFrame:
         F.col("e.description").alias("description"),
         F.col("e.ts").alias("added_at"),
     )
-    spread = decided.crossJoin(F.broadcast(span)).withColumn(
+    spread = decided.crossJoin(F.broadcast(span)).filter(F.col("day") <= F.col("last_day")).withColumn(
         "d",
         F.explode(
             F.sequence(
                 F.col("day"),
-                F.coalesce(F.date_sub(F.col("next_day"), 1), F.col("last_day")),
+                F.least(F.date_sub(F.col("next_day"), 1), F.col("last_day")),
             )
         ),
     )

@@ -41,22 +41,28 @@ def publish_quotes(quotes: DataFrame, path: str, source: str) -> None:
     store.append(QL.quote_records(quotes), path, source, "log_time", ["msg_key", "seq"])
 
 
-def publish_candles(candles: DataFrame, path: str, source: str) -> None:
-    """Append released candles to a keyed candle log folder. Each record
-    carries a log identity (topic, partition 0, and as offset the window end in
-    milliseconds times a million plus its rank among the candles of that
-    millisecond), so the folder reads back like any landed candle log. A rerun
-    on the same ``source`` adds nothing."""
-    rank = F.row_number().over(Window.partitionBy("log_time").orderBy("msg_key", "payload"))
-    records = CL.candle_records(candles).select(
+def candle_log_records(candles: DataFrame) -> DataFrame:
+    """Released candles as records with a log identity: topic, partition (that of
+    their quotes if ``candles`` has it, else 0), and as offset the window end in
+    milliseconds times a million plus the rank among the partition's candles of
+    that millisecond. So they read back like any landed candle log."""
+    if "log_partition" not in candles.columns:
+        candles = candles.withColumn("log_partition", F.lit(0))
+    rank = F.row_number().over(Window.partitionBy("log_partition", "log_time").orderBy("msg_key", "payload"))
+    return CL.candle_records(candles, ["log_partition"]).select(
         "msg_key",
         "payload",
         F.lit("candles").alias("topic"),
-        F.lit(0).alias("log_partition"),
+        "log_partition",
         (F.unix_millis("log_time") * 1_000_000 + rank).alias("log_offset"),
         "log_time",
     )
-    store.append(records, path, source, "log_time", ["msg_key", "log_offset"])
+
+
+def publish_candles(candles: DataFrame, path: str, source: str) -> None:
+    """Append released candles to a keyed candle log folder. A rerun on the same
+    ``source`` adds nothing."""
+    store.append(candle_log_records(candles), path, source, "log_time", ["msg_key", "log_offset"])
 
 
 def read_candle_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -152,7 +158,8 @@ def merge_candle_store(
 
     A candle at time t changes windows starting in [t - D - 1, t + 1], so the
     days of those starts are touched. They are recomputed from the candles
-    within a day of them and replaced; other days are left as they are.
+    within a day of them and replaced; other days are left as they are. If
+    ``all_candles`` is a table partitioned by ``day``, only those days are read.
     """
     D = F.expr(f"INTERVAL {duration_ms} MILLISECONDS")
     one_ms = F.expr("INTERVAL 1 MILLISECOND")
@@ -168,13 +175,10 @@ def merge_candle_store(
         .distinct()
     )
     # One row per touched day: bounded by the days the data spans.
-    near = all_candles.withColumn("day", F.to_date("window_end")).join(
-        F.broadcast(
-            touched.select(F.explode(F.sequence(F.date_sub("day", 1), F.date_add("day", 1))).alias("day")).distinct()
-        ),
-        on="day",
-        how="left_semi",
-    ).drop("day")
+    around = touched.select(F.explode(F.sequence(F.date_sub("day", 1), F.date_add("day", 1))).alias("day")).distinct()
+    if "day" not in all_candles.columns:
+        all_candles = all_candles.withColumn("day", F.to_date("window_end"))
+    near = all_candles.filter(F.col("day").isin([row["day"] for row in around.collect()])).drop("day")
     rows = store.with_day(R.rewindow(near, duration_ms), "window_start").join(
         F.broadcast(touched), on="day", how="left_semi"
     )

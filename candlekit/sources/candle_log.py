@@ -92,12 +92,14 @@ def candle_payload(open_ts="open_ts", close_ts="close_ts") -> "F.Column":
     )
 
 
-def candle_records(candles: DataFrame) -> DataFrame:
+def candle_records(candles: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Keyed candle log records: msg_key = isin (the window is not in the
-    key), payload = JSON candle, log_time = window end."""
+    key), payload = JSON candle, log_time = window end;
+    columns named in ``keep`` stay."""
     payload = F.to_json(candle_payload(), {"ignoreNullFields": "false"})
     return candles.select(
         F.col("isin").alias("msg_key"),
         payload.alias("payload"),
         F.col("window_end").alias("log_time"),
+        *(keep or []),
     )

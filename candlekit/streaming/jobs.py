@@ -5,10 +5,10 @@ and keeps its progress in a checkpoint folder, so a stopped query resumes
 where it left off. Micro-batches are written with ``foreachBatch`` into
 partitions that include the batch id, by dynamic partition overwrite: when a
 batch is replayed after a failure it rewrites its own partitions instead of
-appending twice. Stateful steps that must see earlier batches (the catalog,
-the candle store, stage one) recompute only what a batch touches from the
-archived input, with the batch operators, so a stream ends with exactly the
-rows of the batch job whatever the batch boundaries.
+appending twice. Steps that must see earlier batches use the batch operators on
+what a batch touches: the catalog and the candle store on their archived input,
+stage one on the quotes of the last window length. So a stream ends with exactly
+the rows of the batch job whatever the batch boundaries.
 """
 
 from __future__ import annotations
@@ -27,10 +27,8 @@ from candlekit.sources import candle_log as CL
 from candlekit.sources import instrument_feed as IF
 from candlekit.sources import quote_feed as QF
 from candlekit.sources import quote_log as QL
-from candlekit.tables import CANDLE_COLUMNS, CANDLES, LOG_QUOTES, QUOTES, SCHEMAS
+from candlekit.tables import CANDLE_COLUMNS, CANDLES, QUOTES, SCHEMAS
 
-#: Batch number of the windows released when the input ended.
-AT_END = -1
 RELEASED = f"{CANDLES}, batch bigint"
 
 
@@ -116,10 +114,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def candle_stage2(spark: SparkSession, log_dir: str, out_dir: str, table: str = "candle_log",
-                  files_per_batch: int | None = None, available_now: bool = True, own_folder: bool = False):
+                  files_per_batch: int | None = None, available_now: bool = True, own_folder: bool = False,
+                  due_path: str | None = None):
     """Keep the stage-two store current from the candle log: each batch's
     candles are archived, then the days they touch are recomputed and
-    replaced."""
+    replaced.
+
+    ``due_path`` names the table of candles that stage one has not passed yet. At
+    the end of the input the store also gets these; a later run takes them from the
+    table or the log anew, so they never count twice."""
     records = read_stream(spark, log_dir, table, files_per_batch, own_folder)
     archive = os.path.join(out_dir, "candles")
     store_path = os.path.join(out_dir, "store")
@@ -134,56 +137,94 @@ def candle_stage2(spark: SparkSession, log_dir: str, out_dir: str, table: str =
         )
         _append_batch(candles, archive, batch_id, "window_end")
         archived = store.read_table(s, archive, _archive_schema(candles))
-        everything = archived.drop("day", "batch")
         fresh = archived.filter(F.col("batch") == batch_id).drop("day", "batch")
-        J.merge_candle_store(s, everything.distinct(), fresh, store_path, out_dir)
+        J.merge_candle_store(s, archived.drop("batch").distinct(), fresh, store_path, out_dir)
 
-    return _run(records.writeStream.foreachBatch(batch), os.path.join(out_dir, "_checkpoint"), available_now)
+    query = _run(records.writeStream.foreachBatch(batch), os.path.join(out_dir, "_checkpoint"), available_now)
+    if available_now and due_path is not None and _exists(spark, due_path):
+        due = CL.read_candles(store.read_table(spark, due_path, SCHEMAS["candle_log"]))[0]
+        counted = os.path.join(out_dir, "counted_due")
+        changed = due
+        if _exists(spark, counted):
+            changed = due.unionByName(store.read_table(spark, counted, due.schema))
+        changed = store.stage(spark, changed, out_dir)
+        everything = due.withColumn("day", F.to_date("window_end"))
+        if _exists(spark, archive):
+            everything = everything.unionByName(store.read_table(spark, archive, _archive_schema(due)).drop("batch").distinct())
+        J.merge_candle_store(spark, everything, changed, store_path, out_dir)
+        store.write_table(due, counted)
+    return query
 
 
 def candle_stage1(spark: SparkSession, log_dir: str, out_dir: str, files_per_batch: int | None = None,
-                  available_now: bool = True, scope: list[str] | None = None, table: str = "quote_log"):
+                  available_now: bool = True, table: str = "quote_log", duration_ms: int = 60_000):
     """Stage one over the quote log (or the quote feed, as one partition) as a
-    stream: each batch archives its
-    quotes, recomputes stage one under the late-data rule from the archive,
-    and appends to the candle log the windows that stream time has passed and
-    that were not released before; no later quote can count in them. When the
-    input ends, windows that end exactly at stream time are released too."""
-    if scope is None:
-        scope = [] if table == "quote_frames" else ["log_partition"]
+    stream. A partition's records must arrive in order.
+
+    Each batch reads its new records and the quotes of the last window length,
+    which the batch before kept, and appends to the candle log the windows that
+    stream time has passed; no later quote can count in them. Windows that end
+    exactly at stream time wait in the table ``due``, replaced by each batch: they
+    are complete unless another quote of that very millisecond arrives.
+
+    The kept quotes and the position in the log alternate between two slots, so a
+    batch that is run again finds what the one before it left."""
+    feed = table == "quote_frames"
+    scope = [] if feed else ["log_partition"]
+    position = "seq" if feed else "log_offset"
     records = read_stream(spark, log_dir, table, files_per_batch)
-    archive = os.path.join(out_dir, "quotes")
-    released_path = os.path.join(out_dir, "released")
+    kept_path, place_path = os.path.join(out_dir, "kept_quotes"), os.path.join(out_dir, "positions")
+    key = "".join(f"{c} int, " for c in scope)
+    kept_schema = f"isin string, ts timestamp, seq bigint, price double, {key}stream_time timestamp, batch bigint, slot int"
+    place_schema = f"{key}position bigint, stream_time timestamp, batch bigint, slot int"
+
+    def before(s: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+        if not _exists(s, path):
+            return s.createDataFrame([], schema).drop("batch", "slot")
+        rows = store.read_table(s, path, schema)
+        return rows.filter((F.col("slot") == (batch_id - 1) % 2) & (F.col("batch") == batch_id - 1)).drop("batch", "slot")
+
+    def keep(rows: DataFrame, path: str, batch_id: int) -> None:
+        marked = rows.withColumn("batch", F.lit(batch_id).cast("long")).withColumn("slot", F.lit(batch_id % 2))
+        store.overwrite_partitions(marked, path, ["slot"])
+
+    def with_partition(rows: DataFrame, places: DataFrame) -> DataFrame:
+        # One row for each log partition.
+        places = F.broadcast(places)
+        return rows.join(places, on=scope, how="left") if scope else rows.join(places, how="left")
 
     def batch(df: DataFrame, batch_id: int) -> None:
         s = df.sparkSession
-        if table == "quote_frames":
-            quotes, rejects = QF.decode(df)
-        else:
-            quotes, rejects = QL.read_quotes(df)
+        places = before(s, place_path, place_schema, batch_id).withColumnRenamed("stream_time", "before")
+        fresh = with_partition(df, places).filter(F.col("position").isNull() | (F.col(position) > F.col("position"))).select(*df.columns)
+        quotes, rejects = QF.decode(fresh) if feed else QL.read_quotes(fresh)
         store.overwrite_partitions(
             rejects.withColumn("batch", F.lit(batch_id).cast("long")),
             os.path.join(out_dir, f"{table}_rejects"),
             ["batch"],
         )
-        _append_batch(quotes, archive, batch_id, "ts")
-        release(s, _archive_schema(quotes), batch_id, F.col("batch").between(0, batch_id - 1), True)
-
-    def release(s: SparkSession, schema, batch_id: int, before, settled: bool) -> None:
-        everything = store.read_table(s, archive, schema).drop("day", "batch").distinct()
-        now = C.release(everything, 60_000, scope, settled)
-        if _exists(s, released_path):
-            earlier = store.read_table(s, released_path, RELEASED).filter(before)
-            now = now.join(earlier.select("isin", "window_start"), on=["isin", "window_start"], how="left_anti")
-        staged = store.stage(s, now, out_dir)
-        store.overwrite_partitions(staged.withColumn("batch", F.lit(batch_id).cast("long")), released_path, ["batch"])
-        J.publish_candles(staged, os.path.join(out_dir, "candle_log"), f"batch-{batch_id}")
+        new = with_partition(C.with_stream_time(quotes, scope), places).withColumn("stream_time", F.greatest("stream_time", "before"))
+        columns = ["isin", "ts", "seq", "price", *scope, "stream_time"]
+        timed = store.stage(s, new.select(*columns).unionByName(before(s, kept_path, kept_schema, batch_id).select(*columns)), out_dir)
+
+        read = fresh.groupBy(*scope).agg(F.max(position).alias("position")).withColumn("stream_time", F.lit(None).cast("timestamp"))
+        heard = timed.groupBy(*scope).agg(F.lit(None).cast("long").alias("position"), F.max("stream_time").alias("stream_time"))
+        known = places.withColumnRenamed("before", "stream_time").unionByName(read).unionByName(heard)
+        now = store.stage(s, known.groupBy(*scope).agg(F.max("position").alias("position"), F.max("stream_time").alias("stream_time")), out_dir)
+
+        passed = with_partition(now.select(*scope, F.col("stream_time").alias("after")), places.select(*scope, "before"))
+        settled, due, kept = C.release_next(timed, passed, duration_ms, scope)
+        released = store.stage(s, settled, out_dir)
+        store.overwrite_partitions(released.select(*CANDLE_COLUMNS, F.lit(batch_id).cast("long").alias("batch")), os.path.join(out_dir, "released"), ["batch"])
+        J.publish_candles(released, os.path.join(out_dir, "candle_log"), f"batch-{batch_id}")
+        store.write_table(J.candle_log_records(due), os.path.join(out_dir, "due"))
+        store.write_table(due.select(*CANDLE_COLUMNS), os.path.join(out_dir, "due_candles"))
+        times = timed.select("stream_time").distinct()
+        store.overwrite_partitions(times.withColumn("batch", F.lit(batch_id).cast("long")), os.path.join(out_dir, "stream_times"), ["batch"])
+        keep(kept, kept_path, batch_id)
+        keep(now, place_path, batch_id)
 
-    query = _run(records.writeStream.foreachBatch(batch), os.path.join(out_dir, "_checkpoint"), available_now)
-    if available_now and _exists(spark, archive):
-        schema = QUOTES if table == "quote_frames" else LOG_QUOTES
-        release(spark, f"{schema}, day date, batch bigint", AT_END, F.col("batch") >= 0, False)
-    return query
+    return _run(records.writeStream.foreachBatch(batch), os.path.join(out_dir, "_checkpoint"), available_now)
 
 
 def minute_ohlc(spark: SparkSession, log_dir: str, out_dir: str, lateness: str = "10 minutes",
@@ -232,9 +273,8 @@ def read_store(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_released(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Released candles. A window released at an earlier end of the input counts
-    only until stream time has passed it."""
-    rows = store.read_table(spark, os.path.join(out_dir, "released"), RELEASED)
-    settled = rows.filter(F.col("batch") >= 0)
-    last = rows.filter(F.col("batch") == AT_END).join(settled.select("isin", "window_start"), ["isin", "window_start"], "left_anti")
-    return settled.select(*CANDLE_COLUMNS).unionByName(last.select(*CANDLE_COLUMNS))
+    """Released candles with the ``batch`` that released them; null for those
+    that end exactly at stream time."""
+    passed = store.read_table(spark, os.path.join(out_dir, "released"), RELEASED)
+    due = store.read_table(spark, os.path.join(out_dir, "due_candles"), CANDLES)
+    return passed.unionByName(due.withColumn("batch", F.lit(None).cast("long")))

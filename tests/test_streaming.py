@@ -1,8 +1,12 @@
 """Streams over input split into several files end with the batch result."""
 
+import json
 import os
 import tempfile
+from datetime import datetime, timedelta, timezone
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from candlekit import jobs
@@ -65,14 +69,57 @@ def test_ingest_stream_resumes_after_stop(spark, sf001):
     assert batch.exceptAll(streamed).count() == 0
 
 
-def test_stage_one_stream_in_batches_equals_batch(spark, sf001):
-    landed = tempfile.mkdtemp(prefix="candlekit-landed-")
-    out = tempfile.mkdtemp(prefix="candlekit-stream-")
-    split_table(spark, sf001, "quote_log", "log_offset", 2, landed)
-    ST.candle_stage1(spark, landed, out, files_per_batch=1)
+def same_rows(a, b):
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_stage_one_stream_in_batches_equals_batch(spark, sf001, tmp_path):
+    landed, out = tmp_path / "landed", str(tmp_path / "out")
+    landed.mkdir()
+    split_table(spark, sf001, "quote_log", "log_offset", 3, str(landed))
+    # The last file comes after a stop.
+    last = landed / "quote_log_002.parquet"
+    last.rename(landed / "later.tmp")
+    ST.candle_stage1(spark, str(landed), out, files_per_batch=1)
+    early = spark.createDataFrame(ST.read_released(spark, out).where("batch is not null").collect(), ST.RELEASED)
+    (landed / "later.tmp").rename(last)
+    for _ in range(2):
+        ST.candle_stage1(spark, str(landed), out, files_per_batch=1)
     streamed = ST.read_released(spark, out)
-    batch = jobs.candle_stage1(spark, sf001)
-    assert streamed.exceptAll(batch).count() == 0
-    assert batch.exceptAll(streamed).count() == 0
+    assert same_rows(streamed.drop("batch"), jobs.candle_stage1(spark, sf001))
+    assert early.exceptAll(streamed).isEmpty() and not early.isEmpty()
     logged = spark.read.parquet(os.path.join(out, "candle_log"))
-    assert logged.count() == logged.select("topic", "log_partition", "log_offset").distinct().count() >= batch.count()
+    assert logged.count() == logged.select("log_partition", "log_offset").distinct().count() == streamed.where("batch is not null").count()
+    # Only the quotes of the last minute of each partition are kept.
+    kept = spark.read.parquet(os.path.join(out, "kept_quotes"))
+    assert kept.count() < spark.read.parquet(os.path.join(sf001, "quote_log.parquet")).count() / 10
+
+
+def frames(spark, folder, name, quotes):
+    start = datetime(2024, 3, 4, 12, tzinfo=timezone.utc)
+    rows = [(seq, start + timedelta(seconds=s), json.dumps({"data": {"isin": isin, "price": price}})) for seq, isin, s, price in quotes]
+    table = pa.table({"seq": [r[0] for r in rows], "ts": pa.array([r[1] for r in rows], pa.timestamp("us", "UTC")), "payload": [r[2] for r in rows]})
+    pq.write_table(table, os.path.join(folder, f"quote_frames{name}.parquet"))
+
+
+def test_a_quote_at_the_very_end_of_a_window_counts_after_a_restart(spark, tmp_path):
+    """The first run stops at the exact end of a window, in which the second
+    still has a quote."""
+    first = [(1, "A", 0, 10.0), (2, "A", 60, 20.0), (3, "B", 60, 7.0)]
+    second = [(3, "B", 60, 7.0), (4, "A", 60, 99.0), (5, "B", 70, 8.0), (6, "A", 1, 1.0), (7, "A", 300, 5.0)]
+    whole, landed = tmp_path / "whole", tmp_path / "landed"
+    for folder in (whole, landed):
+        folder.mkdir()
+    frames(spark, whole, "", first + second[1:])
+    frames(spark, landed, "_1", first)
+    one, two = str(tmp_path / "one"), str(tmp_path / "two")
+
+    def run():
+        ST.candle_stage1(spark, str(landed), one, table="quote_frames")
+        ST.candle_stage2(spark, os.path.join(one, "candle_log"), two, own_folder=True, due_path=os.path.join(one, "due"))
+        return ST.read_store(spark, two)
+
+    assert run().where("isin = 'A'").orderBy("window_end").collect()[0]["close"] == 10.0
+    frames(spark, landed, "_2", second)
+    assert same_rows(run(), jobs.candle_job(spark, str(whole)))
+    assert same_rows(run(), jobs.candle_job(spark, str(whole)))
