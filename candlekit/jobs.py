@@ -23,10 +23,12 @@ from candlekit.operators import lookup as L
 from candlekit.operators import quality as Q
 from candlekit.operators import reports as P
 from candlekit.operators import restage as R
+from candlekit.operators import service as V
 from candlekit.plans import candle_job as J
 from candlekit.plans import store
 from candlekit.sources import candle_log as CL
 from candlekit.streaming import jobs as ST
+from candlekit.streaming import service
 from candlekit.sources import instrument_feed as IF
 from candlekit.sources import quote_feed as QF
 from candlekit.sources import quote_log as QL
@@ -442,6 +444,12 @@ def candles_to_json(spark: SparkSession, data_dir: str, out_dir: str | None = No
 # -- reports -----------------------------------------------------------------
 
 
+def lookup_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per instrument, how many lookups met windows still open, and released ones."""
+    timed = C.with_stream_time(_log_quotes(spark, data_dir), ["log_partition"])
+    return V.hits(_requests(spark, data_dir), timed, C.open_windows(timed, WINDOW_MS), ["log_partition"], WINDOW_MS)
+
+
 def candle_release_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long finished candles take to reach the candle log, hour by hour."""
     return P.release_delays(_log_candles(spark, data_dir))
@@ -597,3 +605,10 @@ def minute_ohlc_streaming(spark: SparkSession, data_dir: str, out_dir: str | Non
     return store.read_table(spark, os.path.join(out, "minute_bars")).select(
         "isin", "window_start", "window_end", "open", "high", "low", "close", "n"
     )
+
+
+def lookup_service_streaming(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The candle job and its lookups as streams: every lookup answered from the
+    store as it stood when the request arrived."""
+    S.prepare(spark)
+    return service.run(spark, data_dir, _out(spark, "lookup_service_streaming", out_dir))

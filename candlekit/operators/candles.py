@@ -52,10 +52,11 @@ def drop_late(
     log partition (stream time is kept per partition); empty means one feed.
     """
     scope = ["log_partition"] if scope is None else scope
-    return _open_windows(with_stream_time(quotes, scope), duration_ms)
+    return open_windows(with_stream_time(quotes, scope), duration_ms)
 
 
-def _open_windows(timed: DataFrame, duration_ms: int, keys: tuple[str, ...] = ("isin",)) -> DataFrame:
+def open_windows(timed: DataFrame, duration_ms: int, keys: tuple[str, ...] = ("isin",)) -> DataFrame:
+    """``drop_late`` for quotes that already have their stream time."""
     items = lateness.late_items(timed, duration_ms)
     windows = sliding.sliding_aggregate(
         items, list(keys), duration_ms, quote_parts(), payload=["price", "seq"], late_items=True
@@ -93,7 +94,7 @@ def release(
     the final stream time of the instrument's partition."""
     scope = ["log_partition"] if scope is None else scope
     timed = with_stream_time(quotes, scope)
-    candles = _open_windows(timed, duration_ms)
+    candles = open_windows(timed, duration_ms)
     finals = final_stream_times(timed, scope)
     return candles.join(finals, on="isin").filter(F.col("window_end") <= F.col("final_time")).drop("final_time")
 
@@ -115,7 +116,7 @@ def release_next(timed: DataFrame, passed: DataFrame, duration_ms: int, scope: l
     passed = F.broadcast(passed)
     join = lambda rows: rows.join(passed, on=scope) if scope else rows.crossJoin(passed)
     open_before = F.col("before").isNull() | (F.col("window_end") >= F.col("before"))
-    candles = join(_open_windows(timed, duration_ms, (*scope, "isin"))).filter(open_before)
+    candles = join(open_windows(timed, duration_ms, (*scope, "isin"))).filter(open_before)
     settled = candles.filter(F.col("window_end") < F.col("after")).drop("before", "after")
     due = candles.filter(F.col("window_end") == F.col("after")).drop("before", "after")
     kept = join(timed).filter(to_ms(F.col("ts")) >= to_ms(F.col("after")) - F.lit(duration_ms + 1)).drop("before", "after")

@@ -157,7 +157,7 @@ def candle_stage2(spark: SparkSession, log_dir: str, out_dir: str, table: str =
 
 
 def candle_stage1(spark: SparkSession, log_dir: str, out_dir: str, files_per_batch: int | None = None,
-                  available_now: bool = True, table: str = "quote_log", duration_ms: int = 60_000):
+                  available_now: bool = True, table: str = "quote_log", duration_ms: int = 60_000, own_folder: bool = False):
     """Stage one over the quote log (or the quote feed, as one partition) as a
     stream. A partition's records must arrive in order.
 
@@ -172,7 +172,7 @@ def candle_stage1(spark: SparkSession, log_dir: str, out_dir: str, files_per_bat
     feed = table == "quote_frames"
     scope = [] if feed else ["log_partition"]
     position = "seq" if feed else "log_offset"
-    records = read_stream(spark, log_dir, table, files_per_batch)
+    records = read_stream(spark, log_dir, table, files_per_batch, own_folder)
     kept_path, place_path = os.path.join(out_dir, "kept_quotes"), os.path.join(out_dir, "positions")
     key = "".join(f"{c} int, " for c in scope)
     kept_schema = f"isin string, ts timestamp, seq bigint, price double, {key}stream_time timestamp, batch bigint, slot int"
