@@ -52,6 +52,10 @@ class Vocabulary:
         keys, values = np.array(pairs, np.int64).reshape(-1, 2).T
         order = np.argsort(keys)
         self.keys, self.values = keys[order], values[order].astype(np.int32)
+        #: Tokens that can merge on into a token of lower rank than their own.
+        self.hasty = np.zeros(len(tokens), dtype=bool)
+        for part in (self.keys >> 32, self.keys & 0xFFFFFFFF):
+            self.hasty[part[self.values < part]] = True
 
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the token that each pair merges to, or NO_PAIR."""
@@ -63,7 +67,8 @@ class Vocabulary:
         """Tokens of all pieces, joined, and their number for each piece.
 
         Within a piece the lowest rank merges first, the leftmost of equals
-        before the others, as if each piece were encoded alone.
+        before the others, as if each piece were encoded alone. All places of a
+        rank merge at once, up to the first that makes a lower rank possible.
         """
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
         token = self.single[np.frombuffer(b"".join(pieces), np.uint8)]
@@ -107,12 +112,11 @@ class Vocabulary:
             at = np.unique(at[pair[at] == rank])
             if not len(at):
                 continue
-            first = np.ones(len(at), dtype=bool)
-            first[1:] = piece[at[1:]] != piece[at[:-1]]
-            if not first.all():
-                index[rank] = [at[~first]]
+            every, at = at, self._leftmost(at, right)
+            if self.hasty[rank]:
+                at = self._undisturbed(at, rank, token, left, right, piece)
+                index[rank] = [every]
                 heapq.heappush(heap, rank)
-                at = at[first]
             gone = right[at]
             after = right[gone]
             token[at] = rank
@@ -131,6 +135,27 @@ class Vocabulary:
             enter(np.concatenate((a, c)))
         return token[alive], np.bincount(piece[alive], minlength=len(pieces))
 
+    @staticmethod
+    def _leftmost(at: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The places that merge if one after the other does from the left: in a
+        row of overlapping pairs, every other one."""
+        order = np.arange(len(at))
+        apart = np.ones(len(at), dtype=bool)
+        apart[1:] = right[at[:-1]] != at[1:]
+        return at[(order - np.maximum.accumulate(np.where(apart, order, 0))) % 2 == 0]
+
+    def _undisturbed(self, at: np.ndarray, rank: int, token: np.ndarray, left: np.ndarray, right: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """The places of each piece up to the first whose merged token can go on
+        to one of lower rank, which then comes before the other places."""
+        before, after = left[at], right[right[at]]
+        beside = token[before]
+        beside[1:][after[:-1] == at[1:]] = rank
+        merged = np.full(len(at), rank, np.int32)
+        lower = ((before >= 0) & (self.merged(beside, merged) < rank)) | ((after >= 0) & (self.merged(merged, token[after]) < rank))
+        earlier = np.cumsum(lower) - lower
+        first = np.searchsorted(piece[at], piece[at])
+        return at[earlier == earlier[first]]
+
     def encode(self, texts: list[str], splitter: regex.Pattern) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of all texts, joined, and their number for each text."""
         return Corpus(self, splitter).encode(texts)

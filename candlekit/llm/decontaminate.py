@@ -25,6 +25,8 @@ from candlekit.llm.arrays import hash_spans, list_array, mix, slices, text_buffe
 from candlekit.llm.hash_filter import hash_filter, may_hold
 
 WINDOW = 8
+#: Bytes of text that are turned into templates at a time.
+SLICE = 1 << 20
 #: Words that a passage must have; all but one of the item's if it is shorter.
 PASSAGE_WORDS = 13
 UNITS = (
@@ -77,6 +79,13 @@ def capitals(data: np.ndarray) -> np.ndarray:
     return out
 
 
+def _running(marked: np.ndarray) -> np.ndarray:
+    """How many of the bytes before each place are marked."""
+    out = np.zeros(len(marked) + 1, np.int32)
+    np.cumsum(marked, out=out[1:])
+    return out
+
+
 def template(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For each word: its hash with case folded, the same with placeholders for
     numbers and units, whether it is written like a name, whether it begins a
@@ -92,10 +101,10 @@ def template(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarra
     folded, folded_edges = fold_case(data, edges)
     words = hash_spans(folded, *word_spans(folded, folded_edges))
     capital = capitals(data)
-    upper = np.append(0, np.cumsum(capital))
-    letters = np.append(0, np.cumsum((data & 0xC0) != 0x80))
-    stops = np.append(0, np.cumsum(_STOP[data]))
-    other = np.append(0, np.cumsum(~_DIGIT[data] & _WORD[data]))
+    upper = _running(capital)
+    letters = _running((data & 0xC0) != 0x80)
+    stops = _running(_STOP[data])
+    other = _running(~_DIGIT[data] & _WORD[data])
     previous = np.append(0, ends[:-1])
     opening = (stops[starts] > stops[previous]) | (np.searchsorted(edges, starts, side="right") != np.searchsorted(edges, previous - 1, side="right"))
     opening[:1] = True
@@ -135,7 +144,7 @@ def template_windows(text: Column, bits=None, short: Sequence[int] | None = None
         data, offsets = text_buffers(column)
         allowed = None if bits is None else bits.value
         lengths, hashes, places, slots, sizes, totals, opened = [], [], [], [], [], [], []
-        for a, b in slices(offsets):
+        for a, b in slices(offsets, SLICE):
             own, edges = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
             words, plain, name, opening, starts = template(own, edges)
             cuts = np.searchsorted(starts, edges)

@@ -39,12 +39,13 @@ def _letter_classes() -> np.ndarray:
     return classes
 
 
-@lru_cache(maxsize=1)
-def _trigram_vectors() -> np.ndarray:
-    letters = np.random.default_rng(11).choice(np.array([-1, 1], np.int8), (CLASSES, DIMENSIONS))
-    first, second = np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1)
-    pairs = first[:, None, :] * second[None, :, :]
-    return (pairs[:, :, None, :] * letters[None, None, :, :]).reshape(CLASSES**3, DIMENSIONS)
+LETTERS = np.random.default_rng(11).choice(np.array([-1, 1], np.int8), (CLASSES, DIMENSIONS))
+
+
+def _trigram_vectors(codes: np.ndarray) -> np.ndarray:
+    """Vectors of the trigrams with these codes, six bits for each letter."""
+    first, second = np.roll(LETTERS, 2, axis=1), np.roll(LETTERS, 1, axis=1)
+    return first[codes >> 12] * second[codes >> 6 & 63] * LETTERS[codes & 63]
 
 
 def text_vectors(texts: list[str]) -> np.ndarray:
@@ -70,7 +71,7 @@ def text_vectors(texts: list[str]) -> np.ndarray:
     place[found] = np.arange(len(found))
     out = np.zeros((len(texts), DIMENSIONS), np.float32)
     step = max(1, (8 << 20) // max(1, len(found)))
-    vectors = _trigram_vectors()[found].astype(np.float32)
+    vectors = _trigram_vectors(found).astype(np.float32)
     for a in range(0, len(texts), step):
         low, high = np.searchsorted(text, [a, a + step])
         b = min(len(texts), a + step)

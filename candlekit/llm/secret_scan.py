@@ -67,9 +67,18 @@ def secret_spans(text: str) -> list[tuple[int, int, str]]:
         found += [(*m.span(), 1) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [(*m.span(), 2) for m in HEX.finditer(text)]
     if any(word in lower for word in SENSITIVE_WORDS):
+        # Candidates come by start, so each is compared with the finds that begin
+        # before its end by the farthest of their ends.
+        found.sort()
+        known, reached, last = iter([*found, (len(text) + 1, 0, 0)]), 0, 0
+        begin, stop, _ = next(known)
         for start, end in dict.fromkeys(m.span(1) for m in SENSITIVE.finditer(text)):
-            if not any(a < end and start < b for a, b, _ in found) and novelty(text, start, end) >= NOVELTY:
+            while begin < end:
+                reached = max(reached, stop)
+                begin, stop, _ = next(known)
+            if start >= max(reached, last) and novelty(text, start, end) >= NOVELTY:
                 found.append((start, end, 3))
+                last = end
     return [(start, end, KINDS[kind]) for start, end, kind in sorted(found, key=lambda x: (x[0], x[2]))]
 
 

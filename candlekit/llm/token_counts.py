@@ -16,8 +16,9 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from candlekit.llm.arrays import list_array
+from candlekit.llm.arrays import list_array, slices, text_buffers
 from candlekit.llm.byte_bpe import SPLIT_PATTERN
 
 
@@ -76,10 +77,19 @@ def section_token_counts(text: Column, section_starts: Column, ranks) -> Column:
     return count(text, section_starts)
 
 
-def line_starts(text: Column) -> Column:
+@F.arrow_udf(T.ArrayType(T.IntegerType()))
+def line_starts(column: pa.Array) -> pa.Array:
     """Character offsets at which the lines of a text begin."""
-    lengths = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: F.length(x) + 1)
-    sums = F.aggregate(
-        lengths, F.array(F.lit(0)), lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n))
-    )
-    return F.slice(sums, 1, F.size(sums) - 1)
+    data, offsets = text_buffers(column)
+    found, lengths = [], []
+    for a, b in slices(offsets):
+        own, edges = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
+        characters = np.zeros(len(own) + 1, np.int32)
+        np.cumsum((own & 0xC0) != 0x80, out=characters[1:])
+        later = np.flatnonzero(own == 10) + 1
+        text = np.append(np.arange(b - a), np.searchsorted(edges, later - 1, side="right") - 1)
+        begin = characters[np.append(edges[:-1], later)] - characters[edges[text]]
+        found.append(begin[np.lexsort((begin, text))])
+        lengths.append(np.bincount(text, minlength=b - a))
+    join = lambda parts: np.concatenate(parts) if parts else np.zeros(0, np.int32)
+    return list_array(join(found), join(lengths), pa.int32())
