@@ -260,11 +260,10 @@ def candle_stage2(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def retain_candles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The stage-two store without windows older than 30 minutes behind the
-    stream time of their log partition, written anew: days on which every
-    window has expired have no partition in it."""
+    stream time of their log partition. Days on which every window has expired
+    are removed from it."""
     out = _out(spark, "retain_candles", out_dir)
-    candles = _log_candles(spark, data_dir)
-    return _stored_by_day(R.retain(R.rewindow(candles, WINDOW_MS), candles), os.path.join(out, "store"))
+    return J.build_retained_store(spark, _log_candles(spark, data_dir), os.path.join(out, "store"), out, WINDOW_MS)
 
 
 def candle_replays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -185,3 +185,21 @@ def merge_candle_store(
     staged = store.stage(spark, rows, run_dir)
     store.overwrite_partitions(staged, path, ["day"], ["isin", "window_start"])
     return store.read_table(spark, path, rows.schema).select(*CANDLE_COLUMNS)
+
+
+def build_retained_store(spark: SparkSession, candles: DataFrame, path: str, run_dir: str, duration_ms: int = 60_000) -> DataFrame:
+    """Build the stage-two store, then expire its old windows and free their
+    storage: days on which every window has expired are removed, days on which some
+    have are rewritten, and the files of all others stay as they are."""
+    candles = store.stage(spark, candles, run_dir)
+    build_candle_store(candles, path, duration_ms)
+    stored = store.read_table(spark, path)
+    kept = store.stage(spark, R.retain(stored, candles).select(*stored.columns), run_dir)
+    count = lambda rows, name: rows.groupBy("day").agg(F.count(F.lit(1)).alias(name))
+    # One row for each day.
+    days = count(stored, "before").join(count(kept, "after"), "day", "left").collect()
+    shrunk = [d["day"] for d in days if d["after"] and d["after"] < d["before"]]
+    if shrunk:
+        store.overwrite_partitions(kept.filter(F.col("day").isin(shrunk)), path, ["day"], ["isin", "window_start"])
+    store.remove_partitions(spark, path, "day", [d["day"] for d in days if not d["after"]])
+    return store.read_table(spark, path, stored.schema).select(*CANDLE_COLUMNS)

@@ -40,6 +40,15 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], so
     )
 
 
+def remove_partitions(spark: SparkSession, path: str, column: str, values: list) -> None:
+    """Remove whole partitions of a table, files and all. Only for partitions that
+    the same run has written. One that is gone already is no error."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for value in values:
+        files.delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, f"{column}={value}"), True)
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Replace a whole unpartitioned table."""
     df.write.mode("overwrite").parquet(path)

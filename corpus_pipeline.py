@@ -26,6 +26,8 @@ LEAST_SCORE = 0.15
 #: Shorter texts have low scores in their own language too.
 TWENTY_LETTERS = r"(?:\p{L}\P{L}*+){20}"
 
+LEAST_LEAKED_WORDS = 5
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a letter and those in none of the languages that
@@ -62,10 +64,11 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
+    """Drop documents that hold a passage of a benchmark item. Items of a few words
+    are part of ordinary texts too, so passages shorter than five words don't count."""
     benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
     rows = with_row_keys(spark, docs)
-    leaks = decontaminate.find_benchmark_passages(rows, benchmark, "_row").select(F.col("doc_id").alias("_row")).distinct()
+    leaks = decontaminate.find_benchmark_passages(rows, benchmark, "_row").where(F.col("n_words") >= LEAST_LEAKED_WORDS).select(F.col("doc_id").alias("_row")).distinct()
     return rows.join(leaks, "_row", "left_anti").select(*docs.columns)
 
 

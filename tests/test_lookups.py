@@ -1,12 +1,12 @@
 """Lookups that read the candle store, and the tables that jobs leave behind."""
 
 import os
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 import pytest
 
 from candlekit import jobs
-from candlekit.plans import store
+from candlekit.plans import candle_job, store
 from tests.compare import assert_same
 
 
@@ -58,3 +58,16 @@ def test_requests_without_instrument_are_reported(spark, sf001, tmp_path):
     errors = store.read_table(spark, os.path.join(str(tmp_path), "request_errors"))
     requests = spark.read.parquet(os.path.join(sf001, "lookup_requests.parquet"))
     assert errors.count() == requests.where("isin is null").distinct().count()
+
+
+def test_expired_days_free_their_storage(spark, tmp_path):
+    """Two instruments in partitions of their own: one stopped days ago and keeps
+    its last half hour, of the other only the last day is left."""
+    end = datetime(2024, 3, 8, 0, 10, tzinfo=timezone.utc)
+    ends = [("old", end - timedelta(days=3), 0), ("new", end - timedelta(days=2), 1), ("new", end - timedelta(minutes=20), 1), ("new", end, 1)]
+    rows = [(i, t - timedelta(minutes=1), t, 1.0, 2.0, 0.5, 1.5, t, n, p) for n, (i, t, p) in enumerate(ends)]
+    schema = "isin string, window_start timestamp, window_end timestamp, open double, high double, low double, close double, ts timestamp, seq long, log_partition int"
+    path = str(tmp_path / "store")
+    kept = candle_job.build_retained_store(spark, spark.createDataFrame(rows, schema), path, str(tmp_path / "run"))
+    assert sorted(p.name for p in (tmp_path / "store").glob("day=*")) == ["day=2024-03-05", "day=2024-03-07", "day=2024-03-08"]
+    assert sorted((r.isin, r.window_end.replace(tzinfo=timezone.utc)) for r in kept.collect()) == [("new", ends[2][1]), ("new", end), ("old", ends[0][1])]
