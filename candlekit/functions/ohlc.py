@@ -43,12 +43,15 @@ class Part:
             value, key = value.over(window), key.over(window)
         return [value.alias(self.name), key.alias(self.name + "__key")]
 
-    def merged(self) -> list[Column]:
-        """The field and its key, merged from partial results of ``over_rows``."""
+    def merged(self, window=None) -> list[Column]:
+        """The field and its key, merged from partial results of ``over_rows``
+        (or those in a window frame)."""
         pick = F.max_by if self.highest else F.min_by
         extreme = F.max if self.highest else F.min
-        v, k = F.col(self.name), F.col(self.name + "__key")
-        return [pick(v, k).alias(self.name), extreme(k).alias(self.name + "__key")]
+        value, key = pick(F.col(self.name), F.col(self.name + "__key")), extreme(self.name + "__key")
+        if window is not None:
+            value, key = value.over(window), key.over(window)
+        return [value.alias(self.name), key.alias(self.name + "__key")]
 
 
 def quote_parts(price: str = "price", seq: str = "seq") -> list[Part]:

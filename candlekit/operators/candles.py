@@ -26,7 +26,11 @@ def sliding_ohlc(quotes: DataFrame, duration_ms: int = DEFAULT_WINDOW_MS) -> Dat
     lies in it, ``[t + 1, t + 1 + D]``. Open and close follow arrival order
     (``seq``), not time.
     """
-    items = sliding.quote_items(quotes.select("isin", "ts", "seq", "price"), duration_ms)
+    quotes = quotes.select("isin", "ts", "seq", "price")
+    if sliding.has_stretches(duration_ms):
+        # Read several times, so the log is decoded once and written.
+        quotes = stage(quotes.sparkSession, quotes, run_folder(quotes.sparkSession, "sliding_quotes"))
+    items = sliding.quote_items(quotes, duration_ms)
     windows = sliding.sliding_aggregate(
         items, ["isin"], duration_ms, quote_parts(), payload=["price", "seq"]
     )

@@ -16,7 +16,9 @@ starting in block ``k``:
 Both are running aggregates in one direction, partitioned by
 ``(key, block, part)``, so one exchange on ``(key, block)`` serves the window
 function and the final per-window merge, and a hot instrument is split into
-as many tasks as it has blocks. Items with a shorter interval (quotes that
+as many tasks as it has blocks. The blocks of long windows are cut further, into
+stretches: a running aggregate within each stretch, and one over the totals of the
+stretches before it. Items with a shorter interval (quotes that
 arrived late, see ``operators.lateness``) are exact in both parts, unless the
 interval ends inside the block in which it begins. Such intervals are cut into
 aligned cells of time, each cell is aggregated once, and a window start looks up
@@ -25,6 +27,8 @@ the few cells that contain it; items and starts are never paired.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,10 +38,18 @@ from candlekit.functions.times import floor_div
 # Columns holding the candidate window starts an item contributes.
 START_COLUMNS = ["start_left", "start_right"]
 
+# Blocks longer than this are cut into stretches of this length, in milliseconds.
+STRETCH_MS = 300_000
+
 # Widths of the cells that inner intervals are cut into grow by this factor.
 CELL_RATIO = 8
 
 
+def has_stretches(duration_ms: int) -> bool:
+    """Whether the blocks of windows of this length are cut into stretches."""
+    return duration_ms > 2 * STRETCH_MS
+
+
 def _row(keys: dict[str, Column], payload: list[tuple[str, Column]]) -> Column:
     return F.struct(*[c.alias(n) for n, c in keys.items()], *[c.alias(n) for n, c in payload])
 
@@ -92,12 +104,17 @@ def sliding_aggregate(
             *candidates,
         )
     )
-    exploded = items.select(*keys, F.inline(rows)).repartition(*keys, "k")
+    exploded = items.select(*keys, F.inline(rows))
+    # In one block, rows of one stretch are next to each other in their order.
+    stretch = ["stretch"] if has_stretches(D) else []
+    if stretch:
+        exploded = exploded.withColumn("stretch", floor_div(F.col("okey"), STRETCH_MS))
+    exploded = exploded.repartition(*keys, "k", *stretch)
 
     # Items sort before window starts at the same key, so a running frame of
     # rows up to a start holds exactly the items with key <= the start's.
     w = (
-        Window.partitionBy(*keys, "k", "part")
+        Window.partitionBy(*keys, "k", "part", *stretch)
         .orderBy("okey", F.col("is_item").desc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -121,11 +138,14 @@ def sliding_aggregate(
         .withColumn("n_l", F.lit(0).cast("long"))
     )
 
+    others = []
+    if stretch:
+        others.append(_earlier_stretches(exploded, keys, parts))
     if late_items:
+        others.append(_inner_intervals(items, exploded, keys, L, parts))
+    if others:
         per_window = (
-            per_window.unionByName(
-                _inner_intervals(items, exploded, keys, L, parts)
-            )
+            reduce(DataFrame.unionByName, others, per_window)
             .groupBy(*keys, "k", "s")
             .agg(
                 *[c for p in parts for c in p.merged()],
@@ -145,6 +165,19 @@ def sliding_aggregate(
     ).filter(F.col("n") > 0)
 
 
+def _earlier_stretches(exploded: DataFrame, keys: list[str], parts: list[Part]) -> DataFrame:
+    """Aggregates of the items in the stretches of its block that come before a
+    window start, for every window start."""
+    block = [*keys, "k", "part"]
+    totals = exploded.groupBy(*block, "stretch").agg(*[c for p in parts for c in p.over_rows()], F.count(F.when(F.col("is_item"), F.lit(1))).alias("n"))
+    before = Window.partitionBy(*block).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = totals.select(*block, "stretch", *[c for p in parts for c in p.merged(before)], F.sum("n").over(before).alias("n_l"))
+    starts = exploded.filter(~F.col("is_item")).select(*block, "stretch", "s").distinct()
+    none = F.lit(None).cast("long")
+    found = starts.join(earlier.filter("n_l > 0"), on=[*block, "stretch"])
+    return found.drop("part", "stretch").select("*", none.alias("n_a"), none.alias("n_b"))
+
+
 def _block_end(lo: Column, L: int) -> Column:
     """Last window start of the block in which ``lo`` lies."""
     return (floor_div(lo, L) + 1) * F.lit(L) - 1

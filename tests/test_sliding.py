@@ -1,4 +1,8 @@
+import random
+from datetime import datetime, timedelta, timezone
+
 from candlekit import jobs
+from candlekit.operators import candles
 from tests.compare import assert_same
 
 
@@ -12,3 +16,20 @@ def test_sliding_ohlc_matches_sql(spark, sf001):
 
 def test_sliding_ohlc_hourly_matches_sql(spark, sf001):
     assert_same(jobs.sliding_ohlc_hourly(spark, sf001), sf001, "sliding_ohlc_hourly", ["isin", "window_start"])
+
+
+def test_long_windows_over_many_stretches_of_one_instrument(spark):
+    """Invented quotes of one instrument, against each window by itself."""
+    rng = random.Random(6)
+    start = datetime(2024, 3, 4, 11, 30, tzinfo=timezone.utc)
+    quotes = [("A", start + timedelta(milliseconds=rng.randrange(5_400_000)), i, float(rng.randrange(1000))) for i in range(600)]
+    table = spark.createDataFrame(quotes, "isin string, ts timestamp, seq long, price double")
+    hour, step = timedelta(hours=1), timedelta(milliseconds=1)
+    want = {}
+    for begin in {t - hour for _, t, *_ in quotes} | {t + step for _, t, *_ in quotes}:
+        held = [(seq, price) for _, t, seq, price in quotes if begin <= t <= begin + hour]
+        if held:
+            prices = [p for _, p in held]
+            want[begin] = (min(held)[1], max(prices), min(prices), max(held)[1], len(held))
+    found = candles.sliding_ohlc(table, 3_600_000)
+    assert {r.window_start.replace(tzinfo=timezone.utc): (r.open, r.high, r.low, r.close, r.n) for r in found.collect()} == want
