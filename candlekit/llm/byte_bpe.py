@@ -112,11 +112,15 @@ class Vocabulary:
             at = np.unique(at[pair[at] == rank])
             if not len(at):
                 continue
-            every, at = at, self._leftmost(at, right)
-            if self.hasty[rank]:
-                at = self._undisturbed(at, rank, token, left, right, piece)
-                index[rank] = [every]
-                heapq.heappush(heap, rank)
+            every = at
+            if len(at) > 1:
+                at = self._leftmost(at, right)
+                if self.hasty[rank]:
+                    ready = self._undisturbed(at, rank, token, left, right, piece)
+                    if len(ready) < len(at):
+                        at = ready
+                        index[rank] = [every]
+                        heapq.heappush(heap, rank)
             gone = right[at]
             after = right[gone]
             token[at] = rank
@@ -139,9 +143,11 @@ class Vocabulary:
     def _leftmost(at: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The places that merge if one after the other does from the left: in a
         row of overlapping pairs, every other one."""
+        overlap = right[at[:-1]] == at[1:]
+        if not overlap.any():
+            return at
         order = np.arange(len(at))
-        apart = np.ones(len(at), dtype=bool)
-        apart[1:] = right[at[:-1]] != at[1:]
+        apart = np.append(True, ~overlap)
         return at[(order - np.maximum.accumulate(np.where(apart, order, 0))) % 2 == 0]
 
     def _undisturbed(self, at: np.ndarray, rank: int, token: np.ndarray, left: np.ndarray, right: np.ndarray, piece: np.ndarray) -> np.ndarray:
