@@ -95,6 +95,22 @@ for _short, _long in {
         f"licensed under a Creative Commons {_long} 4.0 International License",
         f"You accept and agree to be bound by the terms and conditions of this Creative Commons {_long} 4.0 International Public License",
     ]
+#: Licences by the names that tags and short notices give them, without versions.
+for _name, _tag, _title in [
+    ("mit", "MIT", "the MIT License"),
+    ("apache-2.0", "Apache", "the Apache License"),
+    ("gpl", "GPL", "the GNU General Public License"),
+    ("lgpl", "LGPL", "the GNU Lesser General Public License"),
+    ("agpl", "AGPL", "the GNU Affero General Public License"),
+    ("bsd", "BSD", "the BSD License"),
+    ("mpl-2.0", "MPL", "the Mozilla Public License"),
+    ("isc", "ISC", "the ISC License"),
+    ("ofl", "OFL", "the SIL Open Font License"),
+    ("artistic", "Artistic", "the Artistic License"),
+]:
+    NOTICES.setdefault(_name, []).extend([f"SPDX-License-Identifier: {_tag}", f"licensed under {_title}", f"is under {_title}"])
+for _name in ("gpl", "lgpl", "agpl"):
+    NOTICES[_name] += [f"licensed under {_name}v", f"licensed under the {_name}"]
 WINDOW, STRIDE, BANDS = 8, 4, 16
 CONTAINED = 0.8
 
@@ -214,7 +230,7 @@ def find_licences(text: Column, notices: dict[str, list[str]] = NOTICES) -> Colu
             if not len(windows):
                 continue
             cuts = np.searchsorted(starts, offsets[a : b + 1] - offsets[a])
-            texts = np.unique(np.concatenate([np.searchsorted(cuts, np.minimum(windows * STRIDE + k, len(pairs) - 1), side="right") - 1 for k in (0, WINDOW - 1)]))
+            texts = np.unique(np.concatenate([np.searchsorted(cuts, np.minimum(windows * STRIDE + k, len(pairs) - 1), side="right") - 1 for k in range(WINDOW)]))
             for i in texts.tolist():
                 low, high = cuts[i], cuts[i + 1]
                 first = int(offsets[a + i] - offsets[a])
