@@ -19,7 +19,10 @@ from candlekit import session as S
 from candlekit.functions.times import MS_PER_HOUR
 from candlekit.operators import candles as C
 from candlekit.operators import catalog as K
+from candlekit.operators import indicators as I
 from candlekit.operators import lookup as L
+from candlekit.operators import misprints as M
+from candlekit.operators import outages as O
 from candlekit.operators import quality as Q
 from candlekit.operators import reports as P
 from candlekit.operators import restage as R
@@ -27,6 +30,7 @@ from candlekit.operators import service as V
 from candlekit.plans import candle_job as J
 from candlekit.plans import store
 from candlekit.sources import candle_log as CL
+from candlekit.streaming import alerts
 from candlekit.streaming import jobs as ST
 from candlekit.streaming import service
 from candlekit.sources import instrument_feed as IF
@@ -474,6 +478,36 @@ def realised_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.realised_volatility(C.clock_ohlc(_log_quotes(spark, data_dir), "minute"))
 
 
+def technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moving averages and relative strength for every minute candle."""
+    return I.technical_indicators(C.clock_ohlc(_log_quotes(spark, data_dir), "minute"))
+
+
+def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One index for the whole market, minute by minute."""
+    return I.market_index(C.clock_ohlc(_log_quotes(spark, data_dir), "minute"))
+
+
+def instrument_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which instruments move together, from the returns of hourly candles."""
+    return I.correlations(C.clock_ohlc(_log_quotes(spark, data_dir), "hour"))
+
+
+def candle_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Minute candles that evidently wrong prices distorted, built without them.
+    The misprinted quotes are written to ``misprints``."""
+    out = _out(spark, "candle_corrections", out_dir)
+    marked = store.stage(spark, M.mark_misprints(_log_quotes(spark, data_dir), out), out)
+    store.write_table(marked.where("misprint").drop("misprint"), os.path.join(out, "misprints"))
+    return M.corrected_candles(marked)
+
+
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the quote feed fell silent, for how long, and the lookups meanwhile."""
+    requests = _requests(spark, data_dir)
+    return O.feed_outages(read_landed(spark, data_dir, "quote_frames"), requests)
+
+
 # -- publishing, the whole job, and table maintenance ------------------------
 
 
@@ -611,3 +645,11 @@ def lookup_service_streaming(spark: SparkSession, data_dir: str, out_dir: str |
     store as it stood when the request arrived."""
     S.prepare(spark)
     return service.run(spark, data_dir, _out(spark, "lookup_service_streaming", out_dir))
+
+
+def price_alerts_streaming(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Alerts on prices that moved by 5 % within 30 minutes, as a stream over the quote log."""
+    S.prepare(spark)
+    out = _out(spark, "price_alerts_streaming", out_dir)
+    alerts.price_alerts(spark, data_dir, out)
+    return alerts.read_alerts(spark, out)

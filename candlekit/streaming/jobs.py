@@ -65,6 +65,21 @@ def _append_batch(df: DataFrame, path: str, batch_id: int, day_col: str) -> None
     store.overwrite_partitions(out, path, ["day", "batch"])
 
 
+def left_by_last_batch(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    """The rows that the batch before ``batch_id`` left with ``leave_for_next_batch``."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema).drop("batch", "slot")
+    rows = store.read_table(spark, path, schema)
+    return rows.filter((F.col("slot") == (batch_id - 1) % 2) & (F.col("batch") == batch_id - 1)).drop("batch", "slot")
+
+
+def leave_for_next_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Keep rows for the next batch. Batches alternate between two slots, so one that
+    is run again still finds what the one before it left."""
+    marked = rows.withColumn("batch", F.lit(batch_id).cast("long")).withColumn("slot", F.lit(batch_id % 2))
+    store.overwrite_partitions(marked, path, ["slot"])
+
+
 def ingest_quote_feed(spark: SparkSession, frames_dir: str, out_dir: str, files_per_batch: int | None = None,
                       available_now: bool = True):
     """Decode the quote feed continuously into the quote table and quarantine.
@@ -178,16 +193,6 @@ def candle_stage1(spark: SparkSession, log_dir: str, out_dir: str, files_per_bat
     kept_schema = f"isin string, ts timestamp, seq bigint, price double, {key}stream_time timestamp, batch bigint, slot int"
     place_schema = f"{key}position bigint, stream_time timestamp, batch bigint, slot int"
 
-    def before(s: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
-        if not _exists(s, path):
-            return s.createDataFrame([], schema).drop("batch", "slot")
-        rows = store.read_table(s, path, schema)
-        return rows.filter((F.col("slot") == (batch_id - 1) % 2) & (F.col("batch") == batch_id - 1)).drop("batch", "slot")
-
-    def keep(rows: DataFrame, path: str, batch_id: int) -> None:
-        marked = rows.withColumn("batch", F.lit(batch_id).cast("long")).withColumn("slot", F.lit(batch_id % 2))
-        store.overwrite_partitions(marked, path, ["slot"])
-
     def with_partition(rows: DataFrame, places: DataFrame) -> DataFrame:
         # One row for each log partition.
         places = F.broadcast(places)
@@ -195,7 +200,7 @@ def candle_stage1(spark: SparkSession, log_dir: str, out_dir: str, files_per_bat
 
     def batch(df: DataFrame, batch_id: int) -> None:
         s = df.sparkSession
-        places = before(s, place_path, place_schema, batch_id).withColumnRenamed("stream_time", "before")
+        places = left_by_last_batch(s, place_path, place_schema, batch_id).withColumnRenamed("stream_time", "before")
         fresh = with_partition(df, places).filter(F.col("position").isNull() | (F.col(position) > F.col("position"))).select(*df.columns)
         quotes, rejects = QF.decode(fresh) if feed else QL.read_quotes(fresh)
         store.overwrite_partitions(
@@ -205,7 +210,7 @@ def candle_stage1(spark: SparkSession, log_dir: str, out_dir: str, files_per_bat
         )
         new = with_partition(C.with_stream_time(quotes, scope), places).withColumn("stream_time", F.greatest("stream_time", "before"))
         columns = ["isin", "ts", "seq", "price", *scope, "stream_time"]
-        timed = store.stage(s, new.select(*columns).unionByName(before(s, kept_path, kept_schema, batch_id).select(*columns)), out_dir)
+        timed = store.stage(s, new.select(*columns).unionByName(left_by_last_batch(s, kept_path, kept_schema, batch_id).select(*columns)), out_dir)
 
         read = fresh.groupBy(*scope).agg(F.max(position).alias("position")).withColumn("stream_time", F.lit(None).cast("timestamp"))
         heard = timed.groupBy(*scope).agg(F.lit(None).cast("long").alias("position"), F.max("stream_time").alias("stream_time"))
@@ -221,8 +226,8 @@ def candle_stage1(spark: SparkSession, log_dir: str, out_dir: str, files_per_bat
         store.write_table(due.select(*CANDLE_COLUMNS), os.path.join(out_dir, "due_candles"))
         times = timed.select("stream_time").distinct()
         store.overwrite_partitions(times.withColumn("batch", F.lit(batch_id).cast("long")), os.path.join(out_dir, "stream_times"), ["batch"])
-        keep(kept, kept_path, batch_id)
-        keep(now, place_path, batch_id)
+        leave_for_next_batch(kept, kept_path, batch_id)
+        leave_for_next_batch(now, place_path, batch_id)
 
     return _run(records.writeStream.foreachBatch(batch), os.path.join(out_dir, "_checkpoint"), available_now)
 

@@ -32,7 +32,8 @@ def normalise(df: pd.DataFrame, key: list[str]) -> pd.DataFrame:
     return out.sort_values(key).reset_index(drop=True)
 
 
-def assert_same(spark_df, data_dir: str, name: str, key: list[str]) -> int:
+def assert_same(spark_df, data_dir: str, name: str, key: list[str], tolerance: float = 0.0) -> int:
+    """``tolerance`` is the relative error allowed where sums depend on their order."""
     got = normalise(spark_df.toPandas(), key)
     want = normalise(duckdb_frame(data_dir, oracle.load(name)), key)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
@@ -40,8 +41,8 @@ def assert_same(spark_df, data_dir: str, name: str, key: list[str]) -> int:
     for c in got.columns:
         a, b = got[c], want[c]
         if pd.api.types.is_float_dtype(a) or pd.api.types.is_float_dtype(b):
-            both_null = a.isna() & b.isna()
-            assert ((a == b) | both_null).all(), (c, got[~((a == b) | both_null)].head(), want[~((a == b) | both_null)].head())
+            same = (a == b) | (a.isna() & b.isna()) | ((a - b).abs() <= tolerance * b.abs())
+            assert same.all(), (c, got[~same].head(), want[~same].head())
         else:
             same = (a.astype(object).where(a.notna(), None) == b.astype(object).where(b.notna(), None)) | (a.isna() & b.isna())
             assert same.all(), (c, got[~same].head(), want[~same].head())
