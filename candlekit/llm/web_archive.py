@@ -6,6 +6,10 @@ Spark's text writer and read by byte range, so they can lie in any store that
 both reach. A reader looks at the end of a package for its directory, finds the
 members there, reads the index, and then fetches ranges of records from several
 tasks; nothing is unpacked.
+
+Packages of other tools are read too. Every stored member that ends in ``.warc`` or
+``.warc.gz`` counts as records, and stored indexes of JSON lines (CDXJ) say where its
+ranges may be cut. A member without such an index is read by one task, in a stream.
 """
 
 from __future__ import annotations
@@ -18,13 +22,13 @@ import re
 import struct
 import urllib.parse
 import zipfile
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
 #: Size at which a package is closed, and that of the ranges which tasks read.
@@ -33,7 +37,11 @@ RANGE_BYTES = 4 << 20
 #: Payloads from this size on are stored once; later copies refer to the first.
 SHARED_BYTES = 100
 WRITTEN = "page_id bigint, url string, payload binary, payload_bytes bigint, payload_digest string, refers_to bigint"
-READ = "page_id bigint, url string, record_type string, refers_to bigint, payload binary, payload_bytes bigint, payload_digest string"
+READ = pa.schema(
+    [("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64())]
+    + [("payload", pa.binary()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string())]
+    + [("record_id", pa.string()), ("refers_to_record", pa.string())]
+)
 TAIL = 22 + 65535 + 20
 
 
@@ -153,30 +161,82 @@ def members(file, size: int) -> dict[str, tuple[int, int]]:
     return out
 
 
-def parse_record(data: bytes) -> dict:
-    """Fields of one WARC record, with the digest of the payload that it holds."""
-    head, _, rest = data.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    block = rest[: int(fields["Content-Length"])]
-    http, _, payload = block.partition(b"\r\n\r\n")
-    page = lambda x: int(x[10:-1]) if x is not None and x != "<urn:page:>" else None
-    revisit = fields["WARC-Type"] == "revisit"
-    return {
-        "page_id": page(fields["WARC-Record-ID"]),
-        "url": urllib.parse.unquote(fields["WARC-Target-URI"]) if "WARC-Target-URI" in fields else None,
-        "record_type": fields["WARC-Type"],
-        "refers_to": page(fields.get("WARC-Refers-To")),
-        "payload": None if revisit else payload,
-        "payload_bytes": int(re.search(rb"Content-Length: (\d+)", http)[1]) if revisit else len(payload),
-        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:") if revisit else hashlib.sha256(payload).hexdigest(),
-    }
+class ByteRange(io.RawIOBase):
+    """A range of an open file as a stream of its own."""
+
+    def __init__(self, file, start: int, length: int):
+        self.file, self.left = file, length
+        file.seek(start)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, target) -> int:
+        data = self.file.read(min(len(target), self.left))
+        if self.left and target and not data:
+            raise EOFError("the archive ends before its last record")
+        target[: len(data)] = data
+        self.left -= len(data)
+        return len(data)
+
+
+def cuts(file, held: dict[str, tuple[int, int]], member: str) -> list[int]:
+    """Where the ranges of a member may begin: the record offsets in the stored
+    indexes that name it, or that name no file."""
+    found = {0}
+    for name, (start, length) in held.items():
+        if not name.endswith((".jsonl", ".cdx", ".cdxj")) or not name.startswith("indexes/"):
+            continue
+        for line in io.BufferedReader(ByteRange(file, start, length)):
+            entry = json.loads(line[line.index(b"{") :]) if b"{" in line else {}
+            if "offset" in entry and entry.get("filename", member).split("/")[-1] == member.split("/")[-1]:
+                found.add(int(entry["offset"]))
+    return sorted(found)
+
+
+def parse_records(stream) -> Iterator[dict]:
+    """Fields of each WARC record of a stream. Payloads of HTTP records come without
+    the HTTP headers. Digests are those of the payloads; a revisit has the stated one."""
+    page = lambda x: int(x[10:-1]) if re.fullmatch(r"<urn:page:-?\d+>", x or "") else None
+    while version := stream.readline():
+        if not version.strip():
+            continue
+        if not version.startswith(b"WARC/"):
+            raise ValueError("no WARC record where one should begin")
+        fields = {}
+        while line := stream.readline().strip():
+            name, _, value = line.decode(errors="replace").partition(":")
+            fields[name.lower()] = value.strip()
+        length = int(fields["content-length"])
+        http, payload = b"", stream.read(length)
+        if len(payload) < length:
+            raise EOFError("the archive ends within a record")
+        if fields.get("content-type", "").startswith("application/http"):
+            http, _, payload = payload.partition(b"\r\n\r\n")
+        revisit = fields["warc-type"] == "revisit"
+        stated = re.search(rb"(?im)^content-length: *(\d+)", http)
+        url, record, refers_to = fields.get("warc-target-uri"), fields["warc-record-id"], fields.get("warc-refers-to")
+        yield {
+            "page_id": page(record),
+            "url": urllib.parse.unquote(url) if url and record.startswith("<urn:page:") else url,
+            "record_type": fields["warc-type"],
+            "refers_to": page(refers_to),
+            "payload": None if revisit else payload,
+            "payload_bytes": (int(stated[1]) if stated else None) if revisit else len(payload),
+            "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha256:") or None if revisit else hashlib.sha256(payload).hexdigest(),
+            "record_id": record,
+            "refers_to_record": refers_to,
+        }
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """All records of the packages in a folder.
+    """All records of the packages in a folder, of every type.
 
-    The payload of a revisit is null; its length and digest are those of the
-    full payload. Files that hold no package make the read fail.
+    ``page_id`` and ``refers_to`` are null for records that this library has not
+    written; ``record_id`` and ``refers_to_record`` hold the identifiers as stated.
+    The payload of a revisit is null; its length and digest are those stated for the
+    full payload, null where there are none. Files that hold no package, and packages
+    that end too early, make the read fail.
     """
     files = spark.read.format("binaryFile").load(folder).where("length > 0").select("path", "length")
 
@@ -187,36 +247,32 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
                 store, name = open_store(path)
                 with store.open_input_file(name) as file:
                     held = members(file, size)
-                    start, length = held[INDEX]
-                    file.seek(start)
-                    entries = [json.loads(x) for x in file.read(length).splitlines()]
-                low = 0
-                for entry in entries:
-                    high = entry["offset"] + entry["length"]
-                    if high - low >= RANGE_BYTES or entry is entries[-1]:
-                        found.append({"path": path, "start": held[RECORDS][0] + low, "bytes": high - low})
-                        low = high
-            kind = pa.schema([("path", pa.string()), ("start", pa.int64()), ("bytes", pa.int64())])
+                    for member, (start, length) in held.items():
+                        if not member.endswith((".warc", ".warc.gz")):
+                            continue
+                        low = 0
+                        for high in [*cuts(file, held, member), length]:
+                            if high - low >= RANGE_BYTES or high == length > low:
+                                found.append({"path": path, "start": start + low, "bytes": high - low, "packed": member.endswith(".gz")})
+                                low = high
+            kind = pa.schema([("path", pa.string()), ("start", pa.int64()), ("bytes", pa.int64()), ("packed", pa.bool_())])
             yield pa.RecordBatch.from_pylist(found, kind)
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.schema(
-            [("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64())]
-            + [("payload", pa.binary()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string())]
-        )
         for batch in batches:
             for place in batch.to_pylist():
                 store, name = open_store(place["path"])
                 with store.open_input_file(name) as file:
-                    file.seek(place["start"])
-                    data = file.read(place["bytes"])
-                rows = []
-                while data:
-                    unpacker = zlib.decompressobj(31)
-                    rows.append(parse_record(unpacker.decompress(data)))
-                    data = unpacker.unused_data
-                yield pa.RecordBatch.from_pylist(rows, kind)
+                    stream = io.BufferedReader(ByteRange(file, place["start"], place["bytes"]), 1 << 16)
+                    rows, size = [], 0
+                    for row in parse_records(gzip.GzipFile(fileobj=stream) if place["packed"] else stream):
+                        rows.append(row)
+                        size += len(row["payload"] or b"")
+                        if size >= RANGE_BYTES:
+                            yield pa.RecordBatch.from_pylist(rows, READ)
+                            rows, size = [], 0
+                    yield pa.RecordBatch.from_pylist(rows, READ)
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    places = files.mapInArrow(ranges, "path string, start bigint, bytes bigint")
-    return places.repartition(parts, "path", "start").mapInArrow(records, READ)
+    places = files.mapInArrow(ranges, "path string, start bigint, bytes bigint, packed boolean")
+    return places.repartition(parts, "path", "start").mapInArrow(records, from_arrow_schema(READ))
