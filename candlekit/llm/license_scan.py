@@ -8,10 +8,12 @@ window, and sixteen bands miss it with a probability under 2 ** -16. Shorter
 notices fill too little of a window for that; their pairs are looked up one by
 one. Texts with a likely window are then compared exactly: a notice is found
 where a stretch of its length contains enough of its word pairs.
+The version that a notice states is read from the notice or from right behind it.
 """
 
 from __future__ import annotations
 
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from candlekit.llm.arrays import LOWER, hash_spans, slices, text_buffers, window
 #: text of a licence holds.
 NOTICES = {
     "mit": ["Released under the MIT License", "Licensed under the MIT License", "Distributed under the terms of the MIT License"],
-    "apache-2.0": ["Licensed under the Apache License, Version 2.0", "Released under the Apache License, Version 2.0"],
+    "apache": ["Licensed under the Apache License, Version 2.0", "Released under the Apache License, Version 2.0"],
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3",
         "under the terms of the GNU General Public License as published by the Free Software Foundation",
@@ -32,14 +34,14 @@ NOTICES = {
     "lgpl": ["under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"],
     "agpl": ["under the terms of the GNU Affero General Public License as published by the Free Software Foundation"],
     "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted", "Licensed under the BSD License"],
-    "mpl-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
     "all-rights-reserved": ["All rights reserved"],
 }
 NOTICES["mit"] += [
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
     "(the Software), to deal in the Software without restriction"
 ]
-NOTICES["apache-2.0"] += [
+NOTICES["apache"] += [
     "Subject to the terms and conditions of this License, each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, "
     "no-charge, royalty-free, irrevocable copyright license to reproduce, prepare Derivative Works of"
 ]
@@ -54,7 +56,7 @@ NOTICES["agpl"] += [
     "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works, specifically designed to "
     "ensure cooperation with the community"
 ]
-NOTICES["mpl-2.0"] += [
+NOTICES["mpl"] += [
     "Each Contributor hereby grants You a world-wide, royalty-free, non-exclusive license under intellectual property rights "
     "(other than patent or trademark) Licensable by such Contributor"
 ]
@@ -95,15 +97,15 @@ for _short, _long in {
         f"licensed under a Creative Commons {_long} 4.0 International License",
         f"You accept and agree to be bound by the terms and conditions of this Creative Commons {_long} 4.0 International Public License",
     ]
-#: Licences by the names that tags and short notices give them, without versions.
+#: Licences by the names that tags and short notices give them.
 for _name, _tag, _title in [
     ("mit", "MIT", "the MIT License"),
-    ("apache-2.0", "Apache", "the Apache License"),
+    ("apache", "Apache", "the Apache License"),
     ("gpl", "GPL", "the GNU General Public License"),
     ("lgpl", "LGPL", "the GNU Lesser General Public License"),
     ("agpl", "AGPL", "the GNU Affero General Public License"),
     ("bsd", "BSD", "the BSD License"),
-    ("mpl-2.0", "MPL", "the Mozilla Public License"),
+    ("mpl", "MPL", "the Mozilla Public License"),
     ("isc", "ISC", "the ISC License"),
     ("ofl", "OFL", "the SIL Open Font License"),
     ("artistic", "Artistic", "the Artistic License"),
@@ -111,6 +113,8 @@ for _name, _tag, _title in [
     NOTICES.setdefault(_name, []).extend([f"SPDX-License-Identifier: {_tag}", f"licensed under {_title}", f"is under {_title}"])
 for _name in ("gpl", "lgpl", "agpl"):
     NOTICES[_name] += [f"licensed under {_name}v", f"licensed under the {_name}"]
+#: A version: one or two digits, with further parts or behind "v", "version" or a hyphen.
+VERSION = r"(?:(?:\bversion|\bv\.?|(?<=[A-Za-z])v|-)\s*(\d{1,2}(?:\.\d+)*)|\b(\d{1,2}(?:\.\d+)+))(?![\w.]*\d)"
 WINDOW, STRIDE, BANDS = 8, 4, 16
 CONTAINED = 0.8
 
@@ -214,12 +218,23 @@ class Notices:
         return sorted(best, key=lambda x: x[1])
 
 
+def stated_version(notice: str, behind: str) -> str | None:
+    """The version in a notice, or at the start of the text behind it."""
+    lead = re.match(r"[\s,;(]*", behind).end()
+    # The notice's last word may be the "version" or "v" that the number needs.
+    word = re.search(r"[A-Za-z]*$", notice).start()
+    found = re.search(VERSION, notice, re.I) or re.match(VERSION, behind[lead:], re.I)
+    found = found or re.match(r"[A-Za-z]*?" + VERSION, notice[word:] + behind, re.I)
+    return found and (found[1] or found[2])
+
+
 def find_licences(text: Column, notices: dict[str, list[str]] = NOTICES) -> Column:
-    """Licence notices of each whole text as an array of ``licence, start, end``
-    in characters, end exclusive; empty for null and empty texts."""
+    """Licence notices of each whole text as an array of ``licence, start, end, version``,
+    places in characters, end exclusive; empty for null and empty texts. The version is
+    null where the notice states none."""
     known = Notices(notices)
 
-    @F.arrow_udf("array<struct<licence: string, start: int, end: int>>")
+    @F.arrow_udf("array<struct<licence: string, start: int, end: int, version: string>>")
     def find(column: pa.Array) -> pa.Array:
         data, offsets = text_buffers(column)
         rows: list[list[dict]] = [[] for _ in range(len(column))]
@@ -237,7 +252,11 @@ def find_licences(text: Column, notices: dict[str, list[str]] = NOTICES) -> Colu
                 for name, p, q in known.verify(pairs[low:high]):
                     start, end = int(starts[low + p]), int(ends[low + q])
                     before = len(own[first:start].tobytes().decode())
-                    rows[a + i].append({"licence": name, "start": before, "end": before + len(own[start:end].tobytes().decode())})
-        return pa.array(rows, pa.list_(pa.struct([("licence", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
+                    notice = own[start:end].tobytes().decode()
+                    last = int(offsets[a + i + 1] - offsets[a])
+                    behind = own[end : min(end + 24, last)].tobytes().decode(errors="ignore")
+                    rows[a + i].append({"licence": name, "start": before, "end": before + len(notice), "version": stated_version(notice, behind)})
+        fields = [("licence", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("version", pa.string())]
+        return pa.array(rows, pa.list_(pa.struct(fields)))
 
     return find(text)
