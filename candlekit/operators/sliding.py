@@ -212,6 +212,8 @@ def _inner_intervals(items, exploded, keys, L, parts) -> DataFrame:
         widths.append(widths[-1] * CELL_RATIO)
     lo, hi = F.col("lo"), F.col("hi")
     inner = items.filter((lo <= hi) & (hi < _block_end(lo, L)))
+    # Most blocks hold no such item, so their starts need not look for cells.
+    blocks = inner.select(*keys, floor_div(lo, L).alias("k")).distinct()
     cells = (
         inner.withColumn("at", F.explode(_cells(lo, hi, widths)))
         .groupBy(*keys, "at.level", "at.cell")
@@ -220,6 +222,7 @@ def _inner_intervals(items, exploded, keys, L, parts) -> DataFrame:
     starts = (
         exploded.filter(~F.col("is_item") & (F.col("part") == "B"))
         .select(*keys, "k", "s")
+        .join(blocks, on=[*keys, "k"], how="left_semi")
         .distinct()
         .select(*keys, "k", "s", F.posexplode(F.array(*[floor_div(F.col("s"), w) for w in widths])).alias("level", "cell"))
     )
