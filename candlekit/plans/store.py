@@ -49,6 +49,13 @@ def remove_partitions(spark: SparkSession, path: str, column: str, values: list)
         files.delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, f"{column}={value}"), True)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder with intermediate tables. Only for one that the same run has
+    made, once nothing reads it any more."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Replace a whole unpartitioned table."""
     df.write.mode("overwrite").parquet(path)
