@@ -21,6 +21,7 @@ still open after that, all pairs between components are compared.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 
 from candlekit.llm.arrays import LOWER, hash_spans, list_array, mix, slices, text_buffers, window_hashes, word_spans
 from candlekit.llm.hash_filter import hash_filter, may_hold
-from candlekit.plans.store import stage
+from candlekit.plans.store import remove_folder, stage
 from candlekit.session import run_folder
 
 WIDTH = 5
@@ -229,10 +230,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     links but never name a group. Repeated rows are in one group.
     """
     spark = docs.sparkSession
-    folder = run_folder(spark, "ngram_join")
+    results = run_folder(spark, "ngram_join")
+    folder = os.path.join(results, "steps")
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"))
     profiles = texts.mapInArrow(_profiles, "doc bigint, key bigint, n bigint, node bigint, point array<int>, bits array<bigint>, beyond int, pages array<bigint>")
-    profiles = stage(spark, profiles, folder)
+    profiles = stage(spark, profiles, results)
     sets = profiles.where("n > 0")
 
     some = sets.select("node", "doc", "n", F.explode(F.slice("pages", 1, FIRST_PAGES)).alias("page"))
@@ -255,8 +257,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return list_array(flat[keep], np.diff(sums[ends]), pa.int64())
 
     degrees = links.select(F.col("a").alias("node")).union(links.select("b")).groupBy("node").agg(F.count("*").alias("degree"))
-    members = sets.select("node", "n", "point", "bits", "beyond", F.explode(likely("pages")).alias("page")).join(open_pages, "page", "left_semi")
-    members = members.dropDuplicates(["page", "node"]).join(degrees, "node", "left").join(labels, "node", "left")
+    # Copies are one set. They are merged before the sets are dealt by page, so that
+    # no page receives a large group of them.
+    once = sets.select("node", "n", "point", "bits", "beyond", likely("pages").alias("pages")).where("size(pages) > 0").dropDuplicates(["node"])
+    members = once.select("node", "n", "point", "bits", "beyond", F.explode("pages").alias("page")).join(open_pages, "page", "left_semi")
+    members = members.join(degrees, "node", "left").join(labels, "node", "left")
     members = members.withColumn("label", F.coalesce("label", "node")).withColumn("degree", F.coalesce("degree", F.lit(0)))
     members = stage(spark, members, folder)
 
@@ -271,7 +276,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     labels, _ = _merge(labels, members, links, folder)
 
     nodes = sets.groupBy("node").agg(F.min("doc").alias("doc")).join(labels, "node", "left")
-    nodes = stage(spark, nodes.select("node", "doc", F.coalesce("label", "node").alias("root")), folder)
+    nodes = stage(spark, nodes.select("node", "doc", F.coalesce("label", "node").alias("root")), results)
+    remove_folder(spark, folder)
     groups = nodes.groupBy("root").agg(F.min("doc").alias("component_id"))
     named = nodes.join(groups, "root").select("node", "component_id")
     return profiles.select("doc", "n", F.when(F.col("n") > 0, F.col("node")).alias("node")).join(named, "node", "left").select(
