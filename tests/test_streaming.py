@@ -123,3 +123,15 @@ def test_a_quote_at_the_very_end_of_a_window_counts_after_a_restart(spark, tmp_p
     frames(spark, landed, "_2", second)
     assert same_rows(run(), jobs.candle_job(spark, str(whole)))
     assert same_rows(run(), jobs.candle_job(spark, str(whole)))
+
+
+def as_folders(spark, source_dir, tables, target):
+    """Tables as folders of several files, as other jobs write them."""
+    for table in tables:
+        spark.read.parquet(os.path.join(source_dir, f"{table}.parquet")).repartition(3).write.parquet(os.path.join(target, f"{table}.parquet"))
+    return str(target)
+
+
+def test_candle_job_stream_reads_a_table_that_is_a_folder(spark, sf0001, tmp_path):
+    landed = as_folders(spark, sf0001, ["quote_frames"], tmp_path)
+    assert same_rows(jobs.candle_job_streaming(spark, landed), jobs.candle_job_streaming(spark, sf0001))
