@@ -100,7 +100,8 @@ def release(
     timed = with_stream_time(quotes, scope)
     candles = open_windows(timed, duration_ms)
     finals = final_stream_times(timed, scope)
-    return candles.join(finals, on="isin").filter(F.col("window_end") <= F.col("final_time")).drop("final_time")
+    # One row for each instrument.
+    return candles.join(F.broadcast(finals), on="isin").filter(F.col("window_end") <= F.col("final_time")).drop("final_time")
 
 
 def release_next(timed: DataFrame, passed: DataFrame, duration_ms: int, scope: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -33,3 +33,17 @@ def test_long_windows_over_many_stretches_of_one_instrument(spark):
             want[begin] = (min(held)[1], max(prices), min(prices), max(held)[1], len(held))
     found = candles.sliding_ohlc(table, 3_600_000)
     assert {r.window_start.replace(tzinfo=timezone.utc): (r.open, r.high, r.low, r.close, r.n) for r in found.collect()} == want
+
+
+def exchanges(rows):
+    return rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_windows_are_not_dealt_out_again(spark, tmp_path):
+    """Quotes go to their tasks once; after that only totals of stretches move."""
+    timed = spark.createDataFrame([("A", datetime(2024, 3, 4), 1, 1.0, datetime(2024, 3, 4))], "isin string, ts timestamp, seq long, price double, stream_time timestamp")
+    timed.write.parquet(str(tmp_path / "timed"))
+    timed = spark.read.parquet(str(tmp_path / "timed"))
+    assert exchanges(candles.open_windows(timed, 60_000)) == 1
+    assert exchanges(candles.sliding_ohlc(timed, 60_000)) == 1
+    assert exchanges(candles.sliding_ohlc(timed, 3_600_000)) <= 4
