@@ -107,6 +107,16 @@ def _pair_sums(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(found[1:] or found)
 
 
+def hourly_returns(hours: DataFrame, least_hours: int) -> DataFrame:
+    """Returns of the instruments that have at least ``least_hours`` of them; no other
+    can share so many with another."""
+    own = Window.partitionBy("isin").orderBy("window_start")
+    hour = (F.unix_seconds("window_start") / 3600).cast("long")
+    rows = hours.where("close > 0").select("isin", hour.alias("hour"), "close", F.lag("close").over(own).alias("earlier"), F.lag(hour).over(own).alias("hour_before"))
+    moves = rows.where("hour_before = hour - 1").select("isin", "hour", F.log(F.col("close") / F.col("earlier")).alias("move"))
+    return moves.withColumn("returns", F.count(F.lit(1)).over(Window.partitionBy("isin"))).where(F.col("returns") >= least_hours).drop("returns")
+
+
 def correlations(hours: DataFrame, least_hours: int = 20, group_size: int = 200) -> DataFrame:
     """Correlation of hourly returns for each pair of instruments that share at least
     ``least_hours`` of them; null where either's shared returns are all equal.
@@ -117,12 +127,8 @@ def correlations(hours: DataFrame, least_hours: int = 20, group_size: int = 200)
     tiles: two groups of about ``group_size`` instruments over 1000 hours make one
     task's matrix, and the sums of a pair's tiles are added up.
     """
-    own = Window.partitionBy("isin").orderBy("window_start")
-    hour = (F.unix_seconds("window_start") / 3600).cast("long")
-    rows = hours.where("close > 0").select("isin", hour.alias("hour"), "close", F.lag("close").over(own).alias("earlier"), F.lag(hour).over(own).alias("hour_before"))
-    moves = rows.where("hour_before = hour - 1").select("isin", "hour", F.log(F.col("close") / F.col("earlier")).alias("move"))
-
-    groups = hours.agg(F.ceil(F.count_distinct("isin") / group_size).cast("int").alias("groups"))
+    moves = hourly_returns(hours, least_hours)
+    groups = moves.agg(F.ceil(F.count_distinct("isin") / group_size).cast("int").alias("groups"))
     moves = moves.crossJoin(F.broadcast(groups)).withColumn("own", F.pmod(F.xxhash64("isin"), F.col("groups")).cast("int"))
     moves = moves.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
     tile = [F.floor(F.col("hour") / 1000).alias("span"), F.least("own", "other").alias("group_a"), F.greatest("own", "other").alias("group_b")]

@@ -74,6 +74,12 @@ def test_correlations_do_not_depend_on_tiles(spark):
     assert one["A", "B"][1] < -0.9
 
 
+def test_instruments_with_too_few_returns_are_not_paired(spark):
+    rows = [(isin, at(hours=h), 2.0 + h % 3) for isin, n in (("A", 21), ("B", 22), ("few", 20)) for h in range(n)]
+    returns = indicators.hourly_returns(spark.createDataFrame(rows, CLOSES), 20)
+    assert {(r.isin, r["count"]) for r in returns.groupBy("isin").count().collect()} == {("A", 20), ("B", 21)}
+
+
 @pytest.mark.parametrize("rows_per_block", [1, 2, 3, 100])
 def test_misprints_are_found_whatever_the_blocks(spark, tmp_path, rows_per_block):
     prices = [900, 10, 10, 100, 100, 100, 10, 11, 5, 11, 11, 14, 12, 0, 12, 70]
