@@ -24,6 +24,15 @@ def test_inputs_of_one_day_both_stay_and_a_rerun_adds_nothing(spark, tmp_path):
     assert sorted(r.seq for r in store.read_table(spark, path).collect()) == [0, 1, 2, 3]
 
 
+def test_candles_get_their_offsets_before_their_payload(spark):
+    """Two instruments and one window end; the text is not sorted or sent around."""
+    at, prices = F.timestamp_seconds(F.lit(1_700_000_000)), {c: F.lit(1.0) for c in ("open", "high", "low", "close")}
+    candles = spark.createDataFrame([("B",), ("A",)], "isin string").withColumns({c: at for c in ("window_end", "open_ts", "close_ts")} | prices)
+    placed = candle_job._with_offsets(candles)
+    assert "payload" not in placed.columns
+    assert {r.isin: r.log_offset - 1_700_000_000_000 * 1_000_000 for r in placed.collect()} == {"A": 1, "B": 2}
+
+
 def test_text_behind_the_object_is_malformed(spark):
     good = ['{"price":1.5}', ' {"price":"2", "x":[1,"]"]} \n']
     bad = ['{"price":1}{"price":2}', '{"price":1} x }', '{"price":1},{"price":2}', '{"price":1}],[{"price":2}', "[1]", '{"price":1']
