@@ -7,6 +7,7 @@ from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from candlekit import jobs
@@ -125,6 +126,11 @@ def test_a_quote_at_the_very_end_of_a_window_counts_after_a_restart(spark, tmp_p
     assert same_rows(run(), jobs.candle_job(spark, str(whole)))
 
 
+FOLDER_STREAMS = [
+    ("candle_stage2_streaming", ["candle_log"]),
+]
+
+
 def as_folders(spark, source_dir, tables, target):
     """Tables as folders of several files, as other jobs write them."""
     for table in tables:
@@ -135,3 +141,8 @@ def as_folders(spark, source_dir, tables, target):
 def test_candle_job_stream_reads_a_table_that_is_a_folder(spark, sf0001, tmp_path):
     landed = as_folders(spark, sf0001, ["quote_frames"], tmp_path)
     assert same_rows(jobs.candle_job_streaming(spark, landed), jobs.candle_job_streaming(spark, sf0001))
+
+
+@pytest.mark.parametrize("name,tables", FOLDER_STREAMS)
+def test_stream_finds_tables_that_are_folders(spark, sf0001, tmp_path, name, tables):
+    assert not getattr(jobs, name)(spark, as_folders(spark, sf0001, tables, tmp_path)).isEmpty()
