@@ -129,6 +129,7 @@ def test_a_quote_at_the_very_end_of_a_window_counts_after_a_restart(spark, tmp_p
 FOLDER_STREAMS = [
     ("candle_stage2_streaming", ["candle_log"]),
     ("candle_stage1_streaming", ["quote_log"]),
+    ("ingest_quote_feed_streaming", ["quote_frames"]),
 ]
 
 
