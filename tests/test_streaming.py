@@ -130,6 +130,7 @@ FOLDER_STREAMS = [
     ("candle_stage2_streaming", ["candle_log"]),
     ("candle_stage1_streaming", ["quote_log"]),
     ("ingest_quote_feed_streaming", ["quote_frames"]),
+    ("instrument_catalog_streaming", ["instrument_frames"]),
 ]
 
 
