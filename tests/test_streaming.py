@@ -131,6 +131,7 @@ FOLDER_STREAMS = [
     ("candle_stage1_streaming", ["quote_log"]),
     ("ingest_quote_feed_streaming", ["quote_frames"]),
     ("instrument_catalog_streaming", ["instrument_frames"]),
+    ("lookup_service_streaming", ["quote_frames", "lookup_requests"]),
 ]
 
 
