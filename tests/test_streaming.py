@@ -132,6 +132,7 @@ FOLDER_STREAMS = [
     ("ingest_quote_feed_streaming", ["quote_frames"]),
     ("instrument_catalog_streaming", ["instrument_frames"]),
     ("lookup_service_streaming", ["quote_frames", "lookup_requests"]),
+    ("minute_ohlc_streaming", ["quote_log"]),
 ]
 
 
