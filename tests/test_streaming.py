@@ -133,6 +133,7 @@ FOLDER_STREAMS = [
     ("instrument_catalog_streaming", ["instrument_frames"]),
     ("lookup_service_streaming", ["quote_frames", "lookup_requests"]),
     ("minute_ohlc_streaming", ["quote_log"]),
+    ("price_alerts_streaming", ["quote_log"]),
 ]
 
 
