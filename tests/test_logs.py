@@ -56,3 +56,21 @@ def test_an_empty_range_of_days_gives_no_rows(spark, sf0001):
 def test_a_cutoff_before_all_events_merges_them_all(spark, sf0001):
     merged = jobs.instrument_catalog_merge(spark, sf0001, cutoff=-1)
     assert merged.count() == jobs.instrument_catalog(spark, sf0001).count() > 0
+
+
+def exchanges(rows):
+    return rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_a_log_that_has_each_record_once_is_not_searched_for_copies(spark):
+    rows = log(spark, ['{"openTimestamp":1,"closeTimestamp":61,"closingPrice":2}', "[1]"])
+    candles, rejects = candle_log.read_candles(rows, repeated=False)
+    assert exchanges(candles) == 0
+    assert [r.close for r in candles.collect()] == [2.0]
+    assert [r.reason for r in rejects.union(rejects).distinct().collect()] == ["malformed"]
+
+
+def test_copies_of_a_rejected_record_are_one_reject(spark):
+    rows = log(spark, ["[1]", '{"price":1}'])
+    quotes, rejects = quote_log.read_quotes(rows.union(rows))
+    assert quotes.count() == rejects.count() == 1
