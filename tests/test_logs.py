@@ -62,6 +62,13 @@ def exchanges(rows):
     return rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
+def test_candles_are_dealt_out_once_for_offsets_and_files(spark):
+    at, prices = F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id")), {c: F.lit(1.0) for c in ("open", "high", "low", "close")}
+    candles = spark.range(9).withColumns({c: at for c in ("window_end", "open_ts", "close_ts")} | prices)
+    candles = candles.select("*", F.lit("A").alias("isin"), F.floor(F.col("id") / 3).alias("slot"))
+    assert exchanges(candle_job._with_offsets(candles.repartition("slot"))) == 1
+
+
 def test_a_log_that_has_each_record_once_is_not_searched_for_copies(spark):
     rows = log(spark, ['{"openTimestamp":1,"closeTimestamp":61,"closingPrice":2}', "[1]"])
     candles, rejects = candle_log.read_candles(rows, repeated=False)
