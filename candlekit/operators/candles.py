@@ -37,13 +37,17 @@ def sliding_ohlc(quotes: DataFrame, duration_ms: int = DEFAULT_WINDOW_MS) -> Dat
     return sliding.to_candles(windows, duration_ms, ["isin"])
 
 
+def _decoded(quotes: DataFrame, scope: list[str]) -> DataFrame:
+    """The quotes written to the shared folder, so that several passes decode the log once."""
+    spark = quotes.sparkSession
+    return stage(spark, quotes.select("isin", "ts", "seq", "price", *scope), run_folder(spark, "decoded_quotes"))
+
+
 def with_stream_time(quotes: DataFrame, scope: list[str]) -> DataFrame:
     """The quotes with their stream time, written once to the shared folder:
     the passes that follow then neither decode the log nor order it again."""
     spark = quotes.sparkSession
-    folder = run_folder(spark, "stream_time")
-    typed = stage(spark, quotes.select("isin", "ts", "seq", "price", *scope), folder)
-    return stage(spark, lateness.stream_time(typed, scope=scope), folder)
+    return stage(spark, lateness.stream_time(_decoded(quotes, scope), scope=scope), run_folder(spark, "stream_time"))
 
 
 def drop_late(
@@ -56,7 +60,7 @@ def drop_late(
     log partition (stream time is kept per partition); empty means one feed.
     """
     scope = ["log_partition"] if scope is None else scope
-    return open_windows(with_stream_time(quotes, scope), duration_ms)
+    return open_windows(lateness.stream_time(_decoded(quotes, scope), scope=scope), duration_ms)
 
 
 def open_windows(timed: DataFrame, duration_ms: int, keys: tuple[str, ...] = ("isin",)) -> DataFrame:
@@ -97,9 +101,9 @@ def release(
     """Stage one: late quotes dropped, and only windows that have closed by
     the final stream time of the instrument's partition."""
     scope = ["log_partition"] if scope is None else scope
-    timed = with_stream_time(quotes, scope)
-    candles = open_windows(timed, duration_ms)
-    finals = final_stream_times(timed, scope)
+    quotes = _decoded(quotes, scope)
+    candles = open_windows(lateness.stream_time(quotes, scope=scope), duration_ms)
+    finals = final_stream_times(quotes, scope)
     # One row for each instrument.
     return candles.join(F.broadcast(finals), on="isin").filter(F.col("window_end") <= F.col("final_time")).drop("final_time")
 

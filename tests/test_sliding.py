@@ -47,3 +47,11 @@ def test_windows_are_not_dealt_out_again(spark, tmp_path):
     assert exchanges(candles.open_windows(timed, 60_000)) == 1
     assert exchanges(candles.sliding_ohlc(timed, 60_000)) == 1
     assert exchanges(candles.sliding_ohlc(timed, 3_600_000)) <= 4
+
+
+def test_late_quotes_are_dropped_from_quotes_written_once(spark, monkeypatch):
+    quotes = spark.createDataFrame([("A", datetime(2024, 3, 4), 1, 1.0, 0)], "isin string, ts timestamp, seq long, price double, log_partition int")
+    written = []
+    monkeypatch.setattr(candles, "stage", lambda spark, rows, folder: written.append(folder) or rows)
+    assert candles.drop_late(quotes).count() == candles.release(quotes).count() == 1
+    assert len(written) == 2
