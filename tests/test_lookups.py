@@ -1,11 +1,13 @@
 """Lookups that read the candle store, and the tables that jobs leave behind."""
 
+import json
 import os
 from datetime import datetime, timedelta, timezone
 
 import pytest
 
 from candlekit import jobs
+from candlekit.operators import lookup
 from candlekit.plans import candle_job, store
 from tests.compare import assert_same
 
@@ -71,3 +73,15 @@ def test_expired_days_free_their_storage(spark, tmp_path):
     kept = candle_job.build_retained_store(spark, spark.createDataFrame(rows, schema), path, str(tmp_path / "run"))
     assert sorted(p.name for p in (tmp_path / "store").glob("day=*")) == ["day=2024-03-05", "day=2024-03-07", "day=2024-03-08"]
     assert sorted((r.isin, r.window_end.replace(tzinfo=timezone.utc)) for r in kept.collect()) == [("new", ends[2][1]), ("new", end), ("old", ends[0][1])]
+
+
+def test_answers_are_put_together_where_requests_met_candles(spark):
+    """The second lookup finds nothing; the first finds windows of two half hours."""
+    time = lambda minute: datetime(2024, 3, 4, 12 + minute // 60, minute % 60)
+    requests = spark.createDataFrame([(1, time(40), "A"), (2, time(40), "B")], "request_id long, received_at timestamp, isin string")
+    rows = [("A", *[time(m)] * 4, *[float(m)] * 4) for m in (9, 10, 29, 31, 41)]
+    candles = spark.createDataFrame(rows, "isin string, window_start timestamp, window_end timestamp, open_ts timestamp, close_ts timestamp, open double, high double, low double, close double")
+    bodies = lookup.responses_json(lookup.serve(requests, candles, whole=True))
+    assert bodies._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
+    found = {r.request_id: (r.candles, [c["openPrice"] for c in json.loads(r.json)]) for r in bodies.collect()}
+    assert found == {1: (3, [10.0, 29.0, 31.0]), 2: (0, [])}
