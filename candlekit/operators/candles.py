@@ -125,7 +125,9 @@ def release_next(timed: DataFrame, passed: DataFrame, duration_ms: int, scope: l
     passed = F.broadcast(passed)
     join = lambda rows: rows.join(passed, on=scope) if scope else rows.crossJoin(passed)
     open_before = F.col("before").isNull() | (F.col("window_end") >= F.col("before"))
-    candles = join(open_windows(timed, duration_ms, (*scope, "isin"))).filter(open_before)
+    candles = join(open_windows(timed, duration_ms, (*scope, "isin"))).filter(open_before & (F.col("window_end") <= F.col("after")))
+    # Read several times, so the windows are worked out once and written.
+    candles = stage(timed.sparkSession, candles, run_folder(timed.sparkSession, "next_candles"))
     settled = candles.filter(F.col("window_end") < F.col("after")).drop("before", "after")
     due = candles.filter(F.col("window_end") == F.col("after")).drop("before", "after")
     kept = join(timed).filter(to_ms(F.col("ts")) >= to_ms(F.col("after")) - F.lit(duration_ms + 1)).drop("before", "after")

@@ -55,3 +55,14 @@ def test_late_quotes_are_dropped_from_quotes_written_once(spark, monkeypatch):
     monkeypatch.setattr(candles, "stage", lambda spark, rows, folder: written.append(folder) or rows)
     assert candles.drop_late(quotes).count() == candles.release(quotes).count() == 1
     assert len(written) == 2
+
+
+def test_windows_of_a_step_are_worked_out_once(spark):
+    """One window has passed, one ends exactly at stream time."""
+    at = [datetime(2024, 3, 4, 12, minute) for minute in (0, 1, 5)]
+    timed = spark.createDataFrame([("A", t, i, 1.0, t) for i, t in enumerate(at)], "isin string, ts timestamp, seq long, price double, stream_time timestamp")
+    passed = spark.createDataFrame([(None, at[-1])], "before timestamp, after timestamp")
+    settled, due, kept = candles.release_next(timed, passed, 60_000, [])
+    assert exchanges(settled) == exchanges(due) == 0
+    assert [r.window_end for r in due.collect()] == at[-1:] and kept.count() == 1
+    assert settled.count() == 3
