@@ -81,3 +81,10 @@ def test_copies_of_a_rejected_record_are_one_reject(spark):
     rows = log(spark, ["[1]", '{"price":1}'])
     quotes, rejects = quote_log.read_quotes(rows.union(rows))
     assert quotes.count() == rejects.count() == 1
+
+
+def test_days_of_a_log_are_found_without_looking_for_copies(spark, sf0001):
+    days = jobs._quoted_days(spark, sf0001)
+    quotes = jobs._log_quotes(spark, sf0001)
+    assert exchanges(days) == 0
+    assert tuple(days.first()) == tuple(quotes.agg(F.to_date(F.min("ts")), F.to_date(F.max("ts"))).first())
