@@ -49,6 +49,19 @@ def test_windows_are_not_dealt_out_again(spark, tmp_path):
     assert exchanges(candles.sliding_ohlc(timed, 3_600_000)) <= 4
 
 
+def test_prices_nobody_reads_are_not_worked_out(spark):
+    timed = spark.createDataFrame([("A", datetime(2024, 3, 4), 1, 1.0, datetime(2024, 3, 4))], "isin string, ts timestamp, seq long, price double, stream_time timestamp")
+    windows = candles.open_windows(timed, 60_000)
+    plan = lambda rows: rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "max_by" in plan(windows)
+    assert "max_by" not in plan(windows.select("isin", "window_start"))
+
+
+def test_windows_with_late_quotes_are_merged_without_sorting(spark):
+    timed = spark.createDataFrame([("A", datetime(2024, 3, 4), 1, 1.0, datetime(2024, 3, 4))], "isin string, ts timestamp, seq long, price double, stream_time timestamp")
+    assert "SortAggregate" not in candles.open_windows(timed, 60_000)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_late_quotes_are_dropped_from_quotes_written_once(spark, monkeypatch):
     quotes = spark.createDataFrame([("A", datetime(2024, 3, 4), 1, 1.0, 0)], "isin string, ts timestamp, seq long, price double, log_partition int")
     written = []
