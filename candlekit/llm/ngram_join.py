@@ -202,6 +202,25 @@ def _open(members: DataFrame) -> DataFrame:
     return members.groupBy("page").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("page")
 
 
+def _likely_on(pages: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets that are on some of ``pages``, each with those of its pages, and a
+    few others that the join with ``pages`` rules out."""
+    bits = hash_filter(pages, "page")
+
+    @F.arrow_udf("array<bigint>")
+    def likely(column: pa.Array) -> pa.Array:
+        flat = column.flatten().to_numpy(zero_copy_only=False)
+        keep = may_hold(bits.value, flat)
+        sums = np.append(0, np.cumsum(keep))
+        ends = np.append(0, np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False)))
+        return list_array(flat[keep], np.diff(sums[ends]), pa.int64())
+
+    # Spark would work out a deterministic function twice, for the filter and for its
+    # rows, and each task would need two Python workers.
+    found = likely.asNondeterministic()("pages").alias("pages")
+    return sets.select("node", "n", "point", "bits", "beyond", found).where("size(pages) > 0")
+
+
 def _between(some: DataFrame, others: DataFrame) -> DataFrame:
     """Pairs ``a, b`` of sets on one page that may be linked and are not yet in
     one component."""
@@ -246,20 +265,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     labelled = sets.join(labels, "node", "left").select(F.coalesce("label", "node").alias("label"), F.explode("pages").alias("page"))
     open_pages = stage(spark, _open(labelled), folder)
-    bits = hash_filter(open_pages, "page")
-
-    @F.arrow_udf("array<bigint>")
-    def likely(column: pa.Array) -> pa.Array:
-        flat = column.flatten().to_numpy(zero_copy_only=False)
-        keep = may_hold(bits.value, flat)
-        sums = np.append(0, np.cumsum(keep))
-        ends = np.append(0, np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False)))
-        return list_array(flat[keep], np.diff(sums[ends]), pa.int64())
-
     degrees = links.select(F.col("a").alias("node")).union(links.select("b")).groupBy("node").agg(F.count("*").alias("degree"))
     # Copies are one set. They are merged before the sets are dealt by page, so that
     # no page receives a large group of them.
-    once = sets.select("node", "n", "point", "bits", "beyond", likely("pages").alias("pages")).where("size(pages) > 0").dropDuplicates(["node"])
+    once = _likely_on(open_pages, sets).dropDuplicates(["node"])
     members = once.select("node", "n", "point", "bits", "beyond", F.explode("pages").alias("page")).join(open_pages, "page", "left_semi")
     members = members.join(degrees, "node", "left").join(labels, "node", "left")
     members = members.withColumn("label", F.coalesce("label", "node")).withColumn("degree", F.coalesce("degree", F.lit(0)))
