@@ -62,6 +62,37 @@ def test_windows_with_late_quotes_are_merged_without_sorting(spark):
     assert "SortAggregate" not in candles.open_windows(timed, 60_000)._jdf.queryExecution().executedPlan().toString()
 
 
+def test_late_windows_need_two_sorts_and_are_not_gathered(spark):
+    timed = spark.createDataFrame([("A", datetime(2024, 3, 4), 1, 1.0, datetime(2024, 3, 4))], "isin string, ts timestamp, seq long, price double, stream_time timestamp")
+    plan = candles.open_windows(timed, 60_000)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 2 and "Aggregate" not in plan
+
+
+def test_late_quotes_count_in_each_window_still_open(spark):
+    """Invented quotes, some late, repeated or without an instrument, against each window by itself."""
+    rng = random.Random(7)
+    start, step, minute = datetime(2024, 3, 4, 11, 30, tzinfo=timezone.utc), timedelta(milliseconds=1), timedelta(minutes=1)
+    quotes = []
+    for i in range(300):
+        t = start + step * rng.randrange(200_000)
+        quotes.append((rng.choice(["A", "B", None]), t, i, float(rng.randrange(1000)), t + step * rng.choice([0, 0, 1, rng.randrange(60_000), 60_001, 70_000])))
+    quotes += quotes[:20]
+    want = {}
+    for isin in ("A", "B", None):
+        own = [q for q in quotes if q[0] == isin]
+        starts = {t - minute for _, t, _, _, clock in own if t >= clock} | {t + step for _, t, _, _, clock in own if t + step + minute >= clock}
+        for begin in starts:
+            held = [(seq, price) for _, t, seq, price, clock in own if clock - minute <= begin <= t]
+            if held:
+                prices = [p for _, p in held]
+                want[isin, begin] = (min(held)[1], max(prices), min(prices), max(held)[1], len(held))
+    timed = spark.createDataFrame(quotes, "isin string, ts timestamp, seq long, price double, stream_time timestamp")
+    found = candles.open_windows(timed, 60_000).collect()
+    assert {(r.isin, r.window_start.replace(tzinfo=timezone.utc)): (r.open, r.high, r.low, r.close, r.n) for r in found} == want
+    assert len(found) == len(want)
+    assert candles.open_windows(timed.limit(0), 60_000).count() == 0
+
+
 def test_late_quotes_are_dropped_from_quotes_written_once(spark, monkeypatch):
     quotes = spark.createDataFrame([("A", datetime(2024, 3, 4), 1, 1.0, 0)], "isin string, ts timestamp, seq long, price double, log_partition int")
     written = []
