candle_job: make the text of log records after they are sorted

Symptom: candle_job spills to disk while it writes released candles to the candle log.
Evidence: Each record's JSON text was made before the records were sorted for their files, so the sort held all texts of a task. Writing 3.7 million candles with 4 tasks in a 2 GB heap spilled 167 MB; the peak execution memory of a task was 419 MB.
Fix: Candles and quotes are sorted as plain columns, and their text is made as the rows are written. Quotes are also sent to their files without it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3013 -> 2903 s, shuffle 5.79 -> 5.62 GB, spill 10.96 -> 1.74 GB, read 3.88 -> 3.83 GB, longest task 51 -> 56 s, peak JVM execution memory of a task 4068 -> 1409 MB; at 6 GB of input CPU 13092 -> 12703 s, shuffle 31.14 -> 30.30 GB, spill 43.16 -> 10.76 GB, read 21.08 -> 20.93 GB, longest task 76 -> 61 s, peak JVM execution memory of a task 5285 -> 1376 MB; with hot keys, at 1 GB of input CPU 3295 -> 3214 s, shuffle 5.79 -> 5.62 GB, spill 11.68 -> 1.76 GB, read 3.88 -> 3.83 GB, longest task 59 -> 63 s, peak JVM execution memory of a task 4068 -> 1409 MB.

@@ -41,7 +41,8 @@ LOGGED_CANDLES = (
 def publish_quotes(quotes: DataFrame, path: str, source: str) -> None:
     """Append the quotes of one input to a keyed log folder, in seq order
     within an instrument. A rerun on the same ``source`` adds nothing."""
-    store.append(QL.quote_records(quotes), path, source, "log_time", ["msg_key", "seq"])
+    records = lambda rows: QL.quote_records(rows, ["day", "source"])
+    store.append(quotes.select("isin", "ts", "seq", "price"), path, source, "ts", ["isin", "seq"], finish=records)
 
 
 def _with_offsets(candles: DataFrame) -> DataFrame:
@@ -59,9 +60,9 @@ def _with_offsets(candles: DataFrame) -> DataFrame:
 
 
 def _as_records(candles: DataFrame) -> DataFrame:
-    day = [c for c in candles.columns if c == "day"]
-    records = CL.candle_records(candles, ["log_partition", "log_offset", *day])
-    return records.select("msg_key", "payload", F.lit("candles").alias("topic"), "log_partition", "log_offset", "log_time", *day)
+    place = [c for c in candles.columns if c in ("day", "source")]
+    records = CL.candle_records(candles, ["log_partition", "log_offset", *place])
+    return records.select("msg_key", "payload", F.lit("candles").alias("topic"), "log_partition", "log_offset", "log_time", *place)
 
 
 def candle_log_records(candles: DataFrame) -> DataFrame:
@@ -77,8 +78,7 @@ def publish_candles(candles: DataFrame, path: str, source: str) -> None:
     One exchange serves both the offsets and the files."""
     needed = [c for c in candles.columns if c not in ("window_start", "n")]
     slots = candles.select(*needed, floor_div(F.unix_millis("window_end"), SLOT_MS).alias("slot"))
-    records = lambda rows: _as_records(_with_offsets(rows))
-    store.append(slots, path, source, "window_end", ["msg_key", "log_offset"], records, together="slot")
+    store.append(slots, path, source, "window_end", ["isin", "log_offset"], _with_offsets, together="slot", finish=_as_records)
 
 
 def read_candle_folder(spark: SparkSession, path: str) -> DataFrame:

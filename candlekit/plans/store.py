@@ -29,6 +29,7 @@ def with_day(df: DataFrame, ts_col: str, out: str = "day") -> DataFrame:
 def overwrite_partitions(
     df: DataFrame, path: str, partition_cols: list[str], sort_cols: list[str] | None = None,
     render: Callable[[DataFrame], DataFrame] | None = None, together: str | None = None,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Replace the partitions of ``path`` present in ``df``; keep the others.
 
@@ -36,13 +37,16 @@ def overwrite_partitions(
     files, and a large partition is split over several tasks. Rows are sorted
     within files so min/max statistics prune lookups. ``render`` adds what can be
     worked out once the rows are where they are written: row by row, or over the rows
-    that are equal in the column ``together``, which then go to one task.
+    that are equal in the column ``together``, which then go to one task. ``finish``
+    works row by row on the sorted rows, so that no sort has to hold long texts.
     """
     out = df.repartition(together) if together else df.hint("rebalance", *[c for c in partition_cols if c in df.columns])
     if render:
         out = render(out)
     if sort_cols:
         out = out.sortWithinPartitions(*partition_cols, *sort_cols)
+    if finish:
+        out = finish(out)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -90,13 +94,15 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
 def append(
     df: DataFrame, path: str, source: str, day_col: str, sort_cols: list[str],
     render: Callable[[DataFrame], DataFrame] = lambda rows: rows, together: str | None = None,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Append rows to a log folder by day and ``source``, the name of the input
     or batch that they come from. Writing the same source again replaces its
-    own files, so nothing is lost and nothing is written twice. ``render`` and
-    ``together`` are as for ``overwrite_partitions``; ``render`` keeps the column ``day``."""
+    own files, so nothing is lost and nothing is written twice. ``render``, ``together``
+    and ``finish`` are as for ``overwrite_partitions``; ``render`` keeps the column
+    ``day``, ``finish`` also ``source``."""
     named = lambda rows: render(rows).withColumn("source", F.lit(source))
-    overwrite_partitions(with_day(df, day_col), path, ["day", "source"], sort_cols, named, together)
+    overwrite_partitions(with_day(df, day_col), path, ["day", "source"], sort_cols, named, together, finish)
 
 
 def source_name(location: str) -> str:

@@ -60,12 +60,14 @@ def read_quotes(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     return quotes, rejects
 
 
-def quote_records(quotes: DataFrame) -> DataFrame:
-    """Keyed log records of quotes: msg_key = isin, payload = JSON quote."""
+def quote_records(quotes: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Keyed log records of quotes: msg_key = isin, payload = JSON quote;
+    columns named in ``keep`` stay."""
     payload = F.to_json(F.struct(F.col("isin").alias("isin"), F.col("price").alias("price")))
     return quotes.select(
         F.col("isin").alias("msg_key"),
         payload.alias("payload"),
         F.col("ts").alias("log_time"),
         "seq",
+        *(keep or []),
     )

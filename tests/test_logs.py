@@ -33,6 +33,17 @@ def test_candles_get_their_offsets_before_their_payload(spark):
     assert {r.isin: r.log_offset - 1_700_000_000_000 * 1_000_000 for r in placed.collect()} == {"A": 1, "B": 2}
 
 
+def test_records_are_sorted_before_their_text_is_made(spark, tmp_path, monkeypatch):
+    at, prices = F.timestamp_seconds(F.lit(1_700_000_000)), {c: F.lit(1.0) for c in ("open", "high", "low", "close")}
+    candles = spark.createDataFrame([("B",), (None,), ("A",)], "isin string").withColumns({c: at for c in ("window_end", "open_ts", "close_ts")} | prices)
+    received, records = [], candle_job._as_records
+    monkeypatch.setattr(candle_job, "_as_records", lambda rows: received.append(rows._jdf.queryExecution().analyzed().nodeName()) or records(rows))
+    path = os.path.join(tmp_path, "log")
+    candle_job.publish_candles(candles, path, "one")
+    assert received == ["Sort"]
+    assert [r.msg_key for r in store.read_table(spark, path).collect()] == [None, "A", "B"]
+
+
 def test_text_behind_the_object_is_malformed(spark):
     good = ['{"price":1.5}', ' {"price":"2", "x":[1,"]"]} \n']
     bad = ['{"price":1}{"price":2}', '{"price":1} x }', '{"price":1},{"price":2}', '{"price":1}],[{"price":2}', "[1]", '{"price":1']
