@@ -1,8 +1,10 @@
 import random
 from datetime import datetime, timedelta, timezone
 
+from pyspark.sql import functions as F
+
 from candlekit import jobs
-from candlekit.operators import candles
+from candlekit.operators import candles, lateness
 from tests.compare import assert_same
 
 
@@ -93,6 +95,20 @@ def test_late_quotes_count_in_each_window_still_open(spark):
     assert candles.open_windows(timed.limit(0), 60_000).count() == 0
 
 
+def test_stream_time_of_one_log_partition_is_shared_among_tasks(spark):
+    at = F.col("id") - F.when(F.col("id") % 2 == 1, 5).otherwise(0)
+    quotes = spark.range(400_000).select(F.col("id").alias("seq"), F.timestamp_millis(at).alias("ts"))
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        timed = lateness.stream_time(quotes, [])
+        right = F.unix_millis("stream_time") == F.col("seq") - F.col("seq") % 2
+        tasks = timed.groupBy(F.spark_partition_id()).agg(F.count_if(right).alias("right")).collect()
+    finally:
+        spark.conf.set(merging, "true")
+    assert len(tasks) > 1 and sum(t.right for t in tasks) == 400_000
+
+
 def test_late_quotes_are_dropped_from_quotes_written_once(spark, monkeypatch):
     quotes = spark.createDataFrame([("A", datetime(2024, 3, 4), 1, 1.0, 0)], "isin string, ts timestamp, seq long, price double, log_partition int")
     written = []
